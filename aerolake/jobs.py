@@ -1,26 +1,53 @@
-"""Jobs over a folder of stored tables: each takes ``(spark, base_dir)`` and
-returns the DataFrame of one dataset, reading whole tables from ``base_dir``.
+"""Jobs over a folder of stored tables.
+
+Each job takes ``(spark, base_dir)``, reads whole tables from ``base_dir`` and
+returns the DataFrame of one dataset. Jobs that write (mart loads, landing,
+compaction, reports) write into a fresh folder under the session's work area
+and return what they wrote, read back.
+
+The work area is ``spark.checkpoint.dir`` of the session (a shared folder on
+a cluster). Only a local session without one gets a private temporary folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerolake.operators import reports, staging
+from aerolake.operators import dimensions, mart, quality, reports, staging
+from aerolake.sources import landing
 from aerolake.sources import tables as T
 
+# Load day of the next daily run after the stored period.
+NEXT_LOAD_DATE = dt.date(2026, 6, 1)
+# City whose snapshots the single-city scan selects.
+DEFAULT_CITY_SLUG = "veltmoor"
+# Cities of the no-data report: one with snapshots and one without.
+DEFAULT_REPORT_SLUGS = ("veltmoor", "nowhereton")
 
-def latest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.latest_readings(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
 
+def work_area(spark: SparkSession, job: str) -> str:
+    """A new, empty folder for one run of ``job`` under the session's work area."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        root = tempfile.mkdtemp(prefix="aerolake-")
+        sc.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/aerolake/{job}/{uuid.uuid4().hex}"
 
-def latest_by_pollutant(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.latest_by_pollutant(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
 
+# ------------------------------------------------------------ staging
 
-def station_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.station_latest_values(
-        T.snapshots(spark, base_dir), T.stations(spark, base_dir), T.sensors(spark, base_dir))
+
+def staged(spark: SparkSession, base_dir: str, keep_arrival: bool = False) -> DataFrame:
+    return staging.stage_readings(T.snapshots(spark, base_dir), T.stations(spark, base_dir),
+                                  T.sensors(spark, base_dir), keep_arrival=keep_arrival)
 
 
 def flatten_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,8 +55,13 @@ def flatten_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return staging.stage_readings(
-        T.snapshots(spark, base_dir), T.stations(spark, base_dir), T.sensors(spark, base_dir))
+    """Staged readings, also published as the view ``staged_readings``.
+
+    The view is defined over the raw table, so it follows every rebuild.
+    """
+    df = staged(spark, base_dir)
+    df.createOrReplaceTempView("staged_readings")
+    return spark.table("staged_readings")
 
 
 def enrich_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,9 +73,293 @@ def stage_single_station(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.stage_single_station(T.snapshots(spark, base_dir))
 
 
+def mart_projection(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) -> DataFrame:
+    return mart.mart_projection(staged(spark, base_dir), run_date)
+
+
+def reject_null_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mart.null_key_rejects(staged(spark, base_dir)).select(*mart.REJECT_COLUMNS)
+
+
+def new_readings(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) -> DataFrame:
+    batch = mart.mart_projection(staged(spark, base_dir), run_date)
+    return mart.unseen_readings(batch.where(mart.has_key(batch)), T.mart_readings(spark, base_dir))
+
+
+def dedupe_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mart.dedupe_readings(
+        staged(spark, base_dir, keep_arrival=True),
+        ["location_id", "sensor_id", "parameter", "value", "last_updated"])
+
+
+def revised_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return staging.revised_readings(T.snapshots(spark, base_dir))
+
+
+# ------------------------------------------------------------ reports
+
+
+def latest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.latest_readings(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def latest_by_pollutant(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.latest_by_pollutant(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def station_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.station_latest_values(
+        T.snapshots(spark, base_dir), T.stations(spark, base_dir), T.sensors(spark, base_dir))
+
+
 def report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.report_rows(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
 
 
 def time_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.time_series(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.box_stats(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def box_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.box_outliers(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def box_stats_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.box_stats_by_station(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def box_stats_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.box_stats_by_city(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def outliers_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.outliers_by_station(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def approx_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.approx_box_stats(T.snapshots(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def report_status(spark: SparkSession, base_dir: str,
+                  slugs=DEFAULT_REPORT_SLUGS) -> DataFrame:
+    return reports.report_status(T.snapshots(spark, base_dir), T.sensors(spark, base_dir),
+                                 list(slugs))
+
+
+def build_reports(spark: SparkSession, base_dir: str, prefix: str = landing.SNAPSHOT_PREFIX,
+                  output_dir: str | None = None) -> DataFrame:
+    """Write the three report datasets of the snapshots named with ``prefix``."""
+    out = output_dir or work_area(spark, "reports")
+    selected = T.snapshots(spark, base_dir).where(F.col("snapshot_name").startswith(prefix))
+    return reports.write_reports(spark, selected, T.sensors(spark, base_dir), out)
+
+
+# ------------------------------------------------------------ mart loads
+
+
+def _seeded_mart(spark: SparkSession, base_dir: str, area: str) -> str:
+    """The stored mart copied into a writable, date-partitioned folder."""
+    path = f"{area}/mart"
+    mart.write_mart(T.mart_readings(spark, base_dir), path, "overwrite")
+    return path
+
+
+def load_mart(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE,
+              dedupe: bool = False) -> DataFrame:
+    """Incremental load of all staged readings into a copy of the stored mart."""
+    area = work_area(spark, "load_mart")
+    path = _seeded_mart(spark, base_dir, area)
+    mart.load_mart(spark, staged(spark, base_dir, keep_arrival=dedupe), path, run_date,
+                   rejects_path=f"{area}/rejects", dedupe=dedupe)
+    return mart.read_mart(spark, path)
+
+
+def load_mart_deduped(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) -> DataFrame:
+    return load_mart(spark, base_dir, run_date, dedupe=True)
+
+
+def resume_mart_load(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) -> DataFrame:
+    """Run the incremental load, then run it again as a restart would.
+
+    The second run finds every key of the batch stored and appends nothing,
+    so the mart ends as one complete load leaves it.
+    """
+    area = work_area(spark, "resume_mart_load")
+    path = _seeded_mart(spark, base_dir, area)
+    for _ in range(2):
+        mart.load_mart(spark, staged(spark, base_dir), path, run_date,
+                       rejects_path=f"{area}/rejects")
+    return mart.read_mart(spark, path)
+
+
+def rebuild_mart(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) -> DataFrame:
+    """Full refresh: the mart built from all staged readings alone."""
+    area = work_area(spark, "rebuild_mart")
+    path = f"{area}/mart"
+    mart.load_mart(spark, staged(spark, base_dir), path, run_date,
+                   rejects_path=f"{area}/rejects", full_refresh=True)
+    return mart.read_mart(spark, path)
+
+
+def upsert_mart(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) -> DataFrame:
+    area = work_area(spark, "upsert_mart")
+    path = _seeded_mart(spark, base_dir, area)
+    mart.upsert_mart(spark, staged(spark, base_dir, keep_arrival=True), path, run_date,
+                     staging_root=f"{area}/_staging", rejects_path=f"{area}/rejects")
+    return mart.read_mart(spark, path)
+
+
+def load_summary(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) -> DataFrame:
+    return mart.load_counts(staged(spark, base_dir), T.mart_readings(spark, base_dir), run_date)
+
+
+def mart_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mart.latest_stored_values(T.mart_readings(spark, base_dir))
+
+
+def daily_load_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay the landing zone as one load per UTC landing day, in order."""
+    area = work_area(spark, "daily_load_sequence")
+    path = _seeded_mart(spark, base_dir, area)
+    mart.replay_daily_loads(spark, T.snapshots(spark, base_dir), T.stations(spark, base_dir),
+                            T.sensors(spark, base_dir), path, f"{area}/by_day",
+                            rejects_path=f"{area}/rejects")
+    return mart.read_mart(spark, path)
+
+
+# ------------------------------------------------------------ checks
+
+
+def check_unique_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.repeated_values(staged(spark, base_dir), ["location_id"])
+
+
+def check_unique_mart_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.repeated_values(T.mart_readings(spark, base_dir), list(mart.KEY))
+
+
+def check_dimension_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.dimension_key_problems(T.stations(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.null_counts(staged(spark, base_dir))
+
+
+def check_accepted_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.rejected_values(staged(spark, base_dir), "country", quality.ACCEPTED_COUNTRIES)
+
+
+def check_accepted_parameter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.rejected_values(staged(spark, base_dir), "parameter",
+                                   quality.ACCEPTED_PARAMETERS)
+
+
+def check_parameter_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
+    bad = quality.rejected_values(staged(spark, base_dir), "parameter",
+                                  quality.ACCEPTED_PARAMETERS, quality.normalized_parameter)
+    return bad.select("parameter", quality.normalized_parameter(F.col("parameter")).alias("normalized"),
+                      "n_rows")
+
+
+def check_value_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = staged(spark, base_dir)
+    return s.where(quality.out_of_range(s)).select(
+        "location_id", "sensor_id", "parameter", "value", "last_updated")
+
+
+def check_parameter_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.range_check_on_text(staged(spark, base_dir), "parameter")
+
+
+def run_declared_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.declared_suite(staged(spark, base_dir))
+
+
+def run_corrected_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    deduped = mart.dedupe_readings(staged(spark, base_dir, keep_arrival=True),
+                                   staging.STAGED_COLUMNS)
+    return quality.corrected_suite(deduped)
+
+
+# ------------------------------------------------------------ dimensions
+
+
+def unknown_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.unknown_sensors(flatten_readings(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def unknown_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.unknown_stations(flatten_readings(spark, base_dir),
+                                       T.stations(spark, base_dir))
+
+
+def silent_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.silent_sensors(flatten_readings(spark, base_dir), T.sensors(spark, base_dir))
+
+
+# ------------------------------------------------------------ landing
+
+
+def decode_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.decode_responses(T.responses(spark, base_dir))
+
+
+def fetch_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.fetch_latest(T.responses(spark, base_dir))
+
+
+def resolve_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.resolve_locations(T.city_lookups(spark, base_dir))
+
+
+def snapshot_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.snapshot_names(T.responses(spark, base_dir))
+
+
+def parse_snapshot_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.parse_snapshot_names(T.snapshots(spark, base_dir))
+
+
+def encode_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.encode_snapshots(T.snapshots(spark, base_dir))
+
+
+def nonempty_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.nonempty_snapshots(T.snapshots(spark, base_dir))
+
+
+def scan_city_snapshots(spark: SparkSession, base_dir: str,
+                        slug: str = DEFAULT_CITY_SLUG) -> DataFrame:
+    city = landing.city_snapshots(T.snapshots(spark, base_dir), slug)
+    return staging.flatten_readings(city).select(
+        "snapshot_name", "location_id", "sensor_id", "value", "latitude", "longitude",
+        "last_updated")
+
+
+def dedupe_landed_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.landed_copies_removed(T.snapshots(spark, base_dir))
+
+
+def dedupe_repolled_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.first_of_repolls(T.snapshots(spark, base_dir))
+
+
+def compact_landing_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compact the landed documents into a fetch-date-partitioned table."""
+    path = f"{work_area(spark, 'compact_landing_zone')}/raw"
+    landing.compact(T.snapshots(spark, base_dir), path)
+    return spark.read.parquet(path).select("snapshot_name", "landed_at", "fetch_date")
+
+
+def ingest_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the replayed replies; returns one outcome row per reply."""
+    area = work_area(spark, "ingest_snapshots")
+    outcomes = landing.ingest(spark, T.city_lookups(spark, base_dir),
+                              T.responses(spark, base_dir), f"{area}/landing",
+                              f"{area}/ingest_errors", f"{area}/locations")
+    return outcomes

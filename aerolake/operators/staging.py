@@ -131,3 +131,21 @@ def stage_single_station(snapshots: DataFrame) -> DataFrame:
         F.lit(SINGLE_STATION["unit"]).alias("unit"),
         "last_updated",
     )
+
+
+def revised_readings(snapshots: DataFrame) -> DataFrame:
+    """Reading keys (sensor, time) reported with two or more distinct values.
+
+    ``first_value`` and ``last_value`` come from the earliest and latest
+    arrival among rows with a value; ``n_values`` counts distinct non-NULL
+    values (NaN is one value). One aggregate per key, combined map-side.
+    """
+    r = explode_readings(snapshots).where(
+        F.col("sensor_id").isNotNull() & F.col("last_updated").isNotNull())
+    arrival = F.when(F.col("value").isNotNull(),
+                     F.struct("landed_at", "snapshot_name", "position"))
+    return (r.groupBy("sensor_id", "last_updated")
+            .agg(F.count_distinct("value").alias("n_values"),
+                 F.min_by("value", arrival).alias("first_value"),
+                 F.max_by("value", arrival).alias("last_value"))
+            .where(F.col("n_values") >= 2))

@@ -1,10 +1,16 @@
 """Size-checked broadcast of the small side of a join.
 
-Dimension tables (stations, sensors) and per-group statistics grow with the
-number of stations or groups, not with the number of readings. They are
-broadcast so the large side never shuffles, but only after their row count
-is checked against a bound; a side over the bound is joined as it is, and
-Spark plans a shuffle join with adaptive skew handling instead.
+Stored dimension tables (stations, sensors) grow with the number of stations,
+not with the number of readings. They are broadcast so the large side never
+shuffles, but only after their row count is checked against a bound; a side
+over the bound is joined as it is, and Spark plans a shuffle join with
+adaptive skew handling instead.
+
+Derived small tables (per-group statistics, per-bucket totals) are not
+counted up front, since counting would run their whole lineage twice. Their
+joins are left to adaptive execution, which turns a shuffle join into a
+broadcast join at run time when the measured side is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
