@@ -89,15 +89,19 @@ def stored_keys(stored: DataFrame, batch: DataFrame | None = None) -> DataFrame:
     """Distinct stored keys that can block a batch row.
 
     Rows without a station or time block nothing and are dropped. When a
-    batch is given, the stored mart is first cut to the batch's reading dates
-    with a semi-join on the partition column, which lets Spark prune the
-    mart's partitions at run time. The date list is one row per calendar
-    day, a bounded size, so it is broadcast.
+    batch is given, the stored mart is first cut to the time range of the
+    batch: a literal range on ``last_updated`` that Parquet evaluates against
+    file and row-group statistics, so stored files of other days are skipped
+    (the mart is laid out by reading date). The stored ``reading_date`` is
+    not trusted for this, since a stored row may carry a NULL or stale one.
     """
     s = stored.where(F.col("location_id").isNotNull() & F.col("last_updated").isNotNull())
-    if batch is not None and "reading_date" in stored.columns:
-        dates = batch.select("reading_date").where(F.col("reading_date").isNotNull()).distinct()
-        s = s.join(F.broadcast(dates), "reading_date", "left_semi")
+    if batch is not None:
+        lo, hi = batch.agg(F.min("last_updated"), F.max("last_updated")).first()
+        if lo is None:
+            s = s.limit(0)
+        else:
+            s = s.where(F.col("last_updated").between(F.lit(lo), F.lit(hi)))
     return s.select(
         F.col("location_id").alias("_s_location_id"),
         F.col("parameter").alias("_s_parameter"),
@@ -272,14 +276,24 @@ def upsert_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date
         write_mart(reduced, mart_path, "overwrite")
         return
     stored = spark.read.parquet(mart_path).select(*MART_COLUMNS)
-    dates = reduced.select("reading_date").distinct()
-    affected = stored.join(F.broadcast(dates), "reading_date", "left_semi")
     keys = reduced.select(*[F.col(c).alias(f"_b_{c}") for c in KEY])
-    cond = None
-    for c in KEY:
-        term = affected[c].eqNullSafe(keys[f"_b_{c}"])
-        cond = term if cond is None else cond & term
-    kept = affected.join(keys, cond, "left_anti")
+
+    def same_key(rows: DataFrame) -> Column:
+        cond = None
+        for c in KEY:
+            term = rows[c].eqNullSafe(keys[f"_b_{c}"])
+            cond = term if cond is None else cond & term
+        return cond
+
+    # Partitions to rewrite: the batch's dates, plus every stored partition
+    # (the NULL one included) holding a row that a batch row replaces.
+    # One row per calendar day at most, so the list is broadcast.
+    matched = stored.join(keys, same_key(stored), "left_semi").select("reading_date")
+    dates = reduced.select("reading_date").unionByName(matched).distinct()
+    affected = stored.join(F.broadcast(dates),
+                           stored["reading_date"].eqNullSafe(dates["reading_date"]),
+                           "left_semi")
+    kept = affected.join(keys, same_key(affected), "left_anti")
     staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
     write_mart(kept.select(*MART_COLUMNS).unionByName(reduced.select(*MART_COLUMNS)),
                staging, "overwrite")
