@@ -56,6 +56,8 @@ LOOKUP_TYPE = StructType([
 ])
 
 SNAPSHOT_PREFIX = "aq_snapshot_"
+# Text form of landed_at in landing lines (UTC, microseconds).
+LANDED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # <prefix><slug>_<yyyyMMdd>_<HHmmss>.json; the slug may itself hold '_'.
 SNAPSHOT_NAME_PATTERN = r"^aq_snapshot_(.+)_([0-9]{8})_([0-9]{6})\.json$"
 
@@ -119,7 +121,7 @@ def ingest_outcomes(responses: DataFrame) -> DataFrame:
     ``ok`` when status is 200 and the body is a JSON object with a non-empty
     ``results`` array. ``error`` is 'status <code>', 'timeout' (no status),
     'malformed' (unparseable body) or 'empty' (missing, NULL or empty
-    results). Also carries ``doc``, the decoded document, for landing.
+    results). Also carries ``body``, the reply text, for verbatim landing.
     """
     status = F.col("http_status")
     parsed = is_json_object(F.col("body"))
@@ -137,27 +139,61 @@ def ingest_outcomes(responses: DataFrame) -> DataFrame:
         error.isNull().alias("ok"),
         F.when(error.isNull(), n.cast("long")).alias("n_readings"),
         error.alias("error"),
-        doc.alias("doc"),
+        "body",
     )
 
 
 def landed_documents(outcomes: DataFrame) -> DataFrame:
-    """The ok outcomes as landing-zone rows (snapshot schema plus fetch_date)."""
+    """The ok outcomes as landing rows: snapshot_name, landed_at, body, fetch_date."""
     return outcomes.where("ok").select(
         "snapshot_name",
         F.col("fetched_at").alias("landed_at"),
-        F.col("doc.meta").alias("meta"),
-        F.col("doc.results").alias("results"),
+        "body",
         F.to_date("fetched_at").alias("fetch_date"),
     )
 
 
+def _json_string(text: Column) -> Column:
+    """A string column as a quoted, escaped JSON string literal."""
+    wrapped = F.to_json(F.struct(text.alias("v")))          # {"v":"..."}
+    return wrapped.substr(F.lit(6), F.length(wrapped) - F.lit(6))
+
+
+def _header(snapshot_name: Column, landed_at: Column) -> Column:
+    """Opening of a landing line: ``{"snapshot_name":..,"landed_at":..,``."""
+    return F.concat(
+        F.lit('{"snapshot_name":'), _json_string(snapshot_name),
+        F.lit(',"landed_at":"'), F.date_format(landed_at, LANDED_AT_FORMAT), F.lit('",'))
+
+
+def document_line(snapshot_name: Column, landed_at: Column, body: Column) -> Column:
+    """One JSON line: the reply's members verbatim, after the landing columns.
+
+    Raw line breaks can only stand between JSON tokens (inside strings they
+    are escaped), so turning them into spaces keeps the document's content,
+    extra members included, on one line.
+    """
+    flat = F.trim(F.regexp_replace(body, "[\\r\\n]+", " "))
+    return F.concat(_header(snapshot_name, landed_at), flat.substr(F.lit(2), F.length(flat)))
+
+
 def land_documents(docs: DataFrame, landing_path: str) -> None:
-    """Append documents to the landing zone as JSON lines by fetch date."""
-    (docs.select("snapshot_name", "landed_at", "meta", "results", "fetch_date")
-     .write.mode("append").partitionBy("fetch_date")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .json(landing_path))
+    """Append reply documents to the landing zone as JSON lines by fetch date."""
+    (docs.select(document_line(F.col("snapshot_name"), F.col("landed_at"), F.col("body"))
+                 .alias("value"), "fetch_date")
+     .write.mode("append").partitionBy("fetch_date").text(landing_path))
+
+
+def land_snapshots(snapshots: DataFrame, landing_path: str) -> None:
+    """Append stored snapshot rows to a landing zone as JSON lines by fetch date.
+
+    The inverse of scanning: each row is encoded with ``encode_snapshots``'s
+    encoding, so a scan with the fixed schema gives the rows back.
+    """
+    line = F.concat(_header(F.col("snapshot_name"), F.col("landed_at")),
+                    F.to_json(F.struct("meta", "results")).substr(F.lit(2), F.lit(1 << 30)))
+    (with_fetch_date(snapshots).select(line.alias("value"), "fetch_date")
+     .write.mode("append").partitionBy("fetch_date").text(landing_path))
 
 
 def resolve_locations(lookups: DataFrame) -> DataFrame:
@@ -268,14 +304,14 @@ def compact(snapshots: DataFrame, table_path: str) -> None:
 
 
 def scan_landing_zone(spark: SparkSession, landing_path: str, infer: bool = False) -> DataFrame:
-    """Every landed JSON document under ``landing_path``.
+    """Every landed JSON document under ``landing_path`` (files in all subfolders).
 
     With the fixed schema a document that does not match stops the scan
     (``FAILFAST``) instead of silently losing readings. ``infer`` reads the
     schema from the data, so new fields of the API reach the raw table.
     """
-    reader = spark.read.option("mode", "FAILFAST").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.json")
+    reader = (spark.read.option("mode", "FAILFAST").option("recursiveFileLookup", "true")
+              .option("timestampFormat", LANDED_AT_FORMAT))
     if not infer:
         reader = reader.schema(SNAPSHOT_SCHEMA)
     return reader.json(landing_path)
@@ -314,4 +350,4 @@ def ingest(spark: SparkSession, lookups: DataFrame, responses: DataFrame, landin
     (outcomes.where(~F.col("ok"))
      .select("request_id", "city", "location_id", "fetched_at", "error")
      .write.mode("overwrite").parquet(errors_path))
-    return outcomes.drop("doc")
+    return outcomes.drop("body")

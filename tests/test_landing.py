@@ -57,6 +57,7 @@ def test_landed_document_reads_back_with_the_fixed_schema(spark, tmp_path):
     assert len(back) == 1
     assert back[0].results[0].sensorsId == 7 and back[0].meta.found == 1
     assert back[0].results[0].datetime.local == "2026-03-04T10:30:00+05:30"
+    assert back[0].snapshot_name.startswith("aq_snapshot_são_paulo") and back[0].landed_at == AT
     encoded = landing.encode_snapshots(spark.createDataFrame(back)).collect()[0].body
     assert json.loads(encoded)["results"] == DOC["results"]
 
@@ -95,3 +96,23 @@ def test_latest_per_group_skips_null_times_and_breaks_ties_by_arrival(spark):
     ], "k long, t timestamp, arrival string, v double")
     got = sorted(tuple(r) for r in latest_per_group(df, ["k"], "t", ["arrival"], ["v"]).collect())
     assert got == [(1, 2.0), (2, None)]
+
+
+def test_landed_snapshots_scan_back_unchanged(spark, small_dir, tmp_path):
+    from aerolake.sources import tables
+    zone = str(tmp_path / "zone")
+    snaps = tables.snapshots(spark, small_dir)
+    landing.land_snapshots(snaps, zone)
+    back = landing.scan_landing_zone(spark, zone)
+    assert back.exceptAll(snaps).isEmpty() and snaps.exceptAll(back).isEmpty()
+
+
+def test_extra_reply_fields_reach_an_inferred_scan(spark, tmp_path):
+    zone = str(tmp_path / "zone")
+    body = json.dumps({**DOC, "license": "made up licence text\nline two"}, indent=2)
+    df = spark.createDataFrame([(1, "A b", 9, AT, 200, body)], REPLIES)
+    landing.land_documents(landing.landed_documents(landing.ingest_outcomes(df)), zone)
+    inferred = landing.scan_landing_zone(spark, zone, infer=True).collect()[0]
+    assert inferred.license == "made up licence text\nline two"
+    fixed = landing.scan_landing_zone(spark, zone).collect()[0]
+    assert fixed.results[0].value == 1.5
