@@ -126,6 +126,16 @@ def box_stats(snapshots: DataFrame, sensors: DataFrame) -> DataFrame:
     return distribution.box_stats(box_readings(snapshots, sensors), ["pollutant"])
 
 
+def value_counts_by_pollutant(readings: DataFrame) -> DataFrame:
+    """Distinct (pollutant, value) pairs of report readings with their counts."""
+    return distribution.value_counts(readings, ["pollutant"])
+
+
+def box_stats_from_counts(counts: DataFrame) -> DataFrame:
+    """Box-plot statistics per pollutant from (pollutant, value, cnt) rows."""
+    return distribution.box_stats_of_counts(counts, ["pollutant"])
+
+
 def box_stats_by_station(snapshots: DataFrame, sensors: DataFrame) -> DataFrame:
     """Box-plot statistics per station and pollutant."""
     return distribution.box_stats(box_readings(snapshots, sensors), ["locations_id", "pollutant"])

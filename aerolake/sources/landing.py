@@ -160,10 +160,18 @@ def _json_string(text: Column) -> Column:
 
 
 def _header(snapshot_name: Column, landed_at: Column) -> Column:
-    """Opening of a landing line: ``{"snapshot_name":..,"landed_at":..,``."""
+    """Opening of a landing line: ``{"snapshot_name":..,"landed_at":..``."""
     return F.concat(
         F.lit('{"snapshot_name":'), _json_string(snapshot_name),
-        F.lit(',"landed_at":"'), F.date_format(landed_at, LANDED_AT_FORMAT), F.lit('",'))
+        F.lit(',"landed_at":"'), F.date_format(landed_at, LANDED_AT_FORMAT), F.lit('"'))
+
+
+def _with_members(header: Column, obj: Column) -> Column:
+    """The landing columns followed by the members of the JSON object text
+    ``obj`` (which may have none)."""
+    rest = obj.substr(F.lit(2), F.length(obj))
+    return F.concat(header, F.when(F.ltrim(rest).startswith("}"), rest)
+                    .otherwise(F.concat(F.lit(","), rest)))
 
 
 def document_line(snapshot_name: Column, landed_at: Column, body: Column) -> Column:
@@ -174,7 +182,7 @@ def document_line(snapshot_name: Column, landed_at: Column, body: Column) -> Col
     extra members included, on one line.
     """
     flat = F.trim(F.regexp_replace(body, "[\\r\\n]+", " "))
-    return F.concat(_header(snapshot_name, landed_at), flat.substr(F.lit(2), F.length(flat)))
+    return _with_members(_header(snapshot_name, landed_at), flat)
 
 
 def land_documents(docs: DataFrame, landing_path: str) -> None:
@@ -190,8 +198,8 @@ def land_snapshots(snapshots: DataFrame, landing_path: str) -> None:
     The inverse of scanning: each row is encoded with ``encode_snapshots``'s
     encoding, so a scan with the fixed schema gives the rows back.
     """
-    line = F.concat(_header(F.col("snapshot_name"), F.col("landed_at")),
-                    F.to_json(F.struct("meta", "results")).substr(F.lit(2), F.lit(1 << 30)))
+    line = _with_members(_header(F.col("snapshot_name"), F.col("landed_at")),
+                         F.to_json(F.struct("meta", "results")))
     (with_fetch_date(snapshots).select(line.alias("value"), "fetch_date")
      .write.mode("append").partitionBy("fetch_date").text(landing_path))
 
