@@ -6,12 +6,12 @@ The mart holds one row per reading with the intended key
 Parquet folder partitioned by ``reading_date`` (the UTC date of
 ``last_updated``), so a reading's key always lives in one partition.
 
-Loads are append-only and restartable. New rows are hash-partitioned by
-``(location_id, last_updated)`` before the write, so every row that a key
-test can relate lands in one file of one task; a load stopped at any point
-has stored each such group wholly or not at all, and running it again
-appends exactly the groups still missing. Spark's output committer publishes
-task files only at job commit, so a failed write leaves the mart as it was.
+Loads are append-only and restartable. Spark's output committer publishes
+task files only at job commit, so a load stopped at any point before the
+commit leaves the mart as it was, and running it again appends exactly the
+rows whose keys are still missing. Rows are rebalanced by reading date
+before the write: adaptive execution packs small dates into one task and
+splits a large date into several, so each date gets few, well-sized files.
 """
 
 from __future__ import annotations
@@ -187,19 +187,28 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*MART_COLUMNS)
 
 
-def _co_locate(df: DataFrame) -> DataFrame:
-    """Hash-partition by station and time so related keys share one file."""
-    return df.repartition("location_id", "last_updated")
-
-
 def write_mart(df: DataFrame, path: str, mode: str) -> None:
-    (_co_locate(df.select(*MART_COLUMNS))
+    (df.select(*MART_COLUMNS).hint("rebalance", "reading_date")
      .write.mode(mode)
      .option("mapreduce.fileoutputcommitter.algorithm.version", "1")
      .partitionBy("reading_date")
      .parquet(path))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back by every later step.
+
+    A reliable checkpoint into the session's checkpoint folder (shared
+    storage on a cluster): the load's several passes (rejects, time bounds,
+    key test, write) read the staged rows instead of unnesting the documents
+    again, and a lost executor does not send them back to the raw input.
+    Without a checkpoint folder the rows are persisted instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def write_rejects(rejects: DataFrame, path: str | None) -> None:
     if path is not None:
         rejects.select(*REJECT_COLUMNS).write.mode("append").parquet(path)
@@ -225,9 +234,9 @@ def load_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date,
     Reloading the same batch appends nothing, and a stopped load can simply
     be run again.
     """
-    keep = ARRIVAL + ("sensor_id",) if dedupe else ()
-    batch = mart_projection(staged, run_date, keep)
-    write_rejects(null_key_rejects(staged), rejects_path)
+    keep = ("sensor_id",) + (ARRIVAL if dedupe else ())
+    batch = materialize(mart_projection(staged, run_date, keep))
+    write_rejects(null_key_rejects(batch), rejects_path)
     accepted = batch.where(has_key(batch))
     if dedupe:
         accepted = dedupe_readings(accepted, MART_COLUMNS)
@@ -245,7 +254,7 @@ def load_counts(staged: DataFrame, stored: DataFrame, run_date) -> DataFrame:
     Every batch row is tagged once (rejected, appended or skipped) and the
     tags are counted in one aggregate; repeated rows count each time.
     """
-    batch = mart_projection(staged, run_date)
+    batch = materialize(mart_projection(staged, run_date))
     accepted = batch.where(has_key(batch))
     tagged = (batch.where(~has_key(batch)).select(F.lit("rejected").alias("tag"))
               .unionByName(unseen_readings(accepted, stored).select(F.lit("appended").alias("tag")))
@@ -269,8 +278,8 @@ def upsert_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date
     full to a staging folder, and then swapped in with a dynamic partition
     overwrite. A failure before the swap leaves the old mart untouched.
     """
-    batch = mart_projection(staged, run_date, ARRIVAL)
-    write_rejects(null_key_rejects(staged), rejects_path)
+    batch = materialize(mart_projection(staged, run_date, ARRIVAL + ("sensor_id",)))
+    write_rejects(null_key_rejects(batch), rejects_path)
     reduced = latest_per_key(batch.where(has_key(batch)), MART_COLUMNS)
     if not mart_exists(spark, mart_path):
         write_mart(reduced, mart_path, "overwrite")

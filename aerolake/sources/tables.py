@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolake.plans.spread import spread
+
 TABLES = (
     "snapshots",
     "responses",
@@ -40,7 +42,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "snapshots")
+    """Landed documents; spread when stored in fewer row groups than cores."""
+    return spread(read_table(spark, base_dir, "snapshots"))
 
 
 def stations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,11 +55,11 @@ def sensors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mart_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "mart_readings")
+    return spread(read_table(spark, base_dir, "mart_readings"))
 
 
 def responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "responses")
+    return spread(read_table(spark, base_dir, "responses"))
 
 
 def city_lookups(spark: SparkSession, base_dir: str) -> DataFrame:
