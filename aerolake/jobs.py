@@ -92,6 +92,11 @@ def dedupe_readings(spark: SparkSession, base_dir: str) -> DataFrame:
         ["location_id", "sensor_id", "parameter", "value", "last_updated"])
 
 
+def hourly_pollutant_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly mean, min and max per station and parameter of deduplicated readings."""
+    return reports.hourly_means(dedupe_readings(spark, base_dir))
+
+
 def revised_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.revised_readings(T.snapshots(spark, base_dir))
 

@@ -251,3 +251,19 @@ def report_status(snapshots: DataFrame, sensors: DataFrame, slugs: list[str]) ->
             .select("slug", "dataset",
                     F.when(has, F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("n_rows"),
                     F.when(has, F.lit("ok")).otherwise(F.lit("no_data")).alias("status")))
+
+
+def hourly_means(readings: DataFrame) -> DataFrame:
+    """Hourly aggregate per station and parameter over deduplicated readings.
+
+    ``readings`` holds one row per reading key (as ``dedupe_readings``
+    returns). NULL and NaN values are left out of the statistics; ``n``
+    counts the values used. One map-side-combined aggregate; the grouping
+    spreads a hot station over its hours.
+    """
+    v = F.col("value")
+    usable = readings.where(F.col("parameter").isNotNull() & v.isNotNull() & ~F.isnan(v))
+    return (usable.groupBy("location_id", "parameter",
+                           F.date_trunc("hour", "last_updated").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(v).alias("mean_value"),
+                 F.min(v).alias("min_value"), F.max(v).alias("max_value")))
