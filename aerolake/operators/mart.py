@@ -85,7 +85,8 @@ def blocking_condition(batch: DataFrame, stored: DataFrame) -> Column:
                | batch["parameter"].isNull() | stored["_s_parameter"].isNull()))
 
 
-def stored_keys(stored: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+def stored_keys(stored: DataFrame, batch: DataFrame | None = None,
+                bounds: tuple | None = None) -> DataFrame:
     """Distinct stored keys that can block a batch row.
 
     Rows without a station or time block nothing and are dropped. When a
@@ -94,10 +95,11 @@ def stored_keys(stored: DataFrame, batch: DataFrame | None = None) -> DataFrame:
     file and row-group statistics, so stored files of other days are skipped
     (the mart is laid out by reading date). The stored ``reading_date`` is
     not trusted for this, since a stored row may carry a NULL or stale one.
+    ``bounds`` gives the batch's (min, max) time when it is already known.
     """
     s = stored.where(F.col("location_id").isNotNull() & F.col("last_updated").isNotNull())
     if batch is not None:
-        lo, hi = batch.agg(F.min("last_updated"), F.max("last_updated")).first()
+        lo, hi = bounds or batch.agg(F.min("last_updated"), F.max("last_updated")).first()
         if lo is None:
             s = s.limit(0)
         else:
@@ -109,13 +111,13 @@ def stored_keys(stored: DataFrame, batch: DataFrame | None = None) -> DataFrame:
     ).distinct()
 
 
-def unseen_readings(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen_readings(batch: DataFrame, stored: DataFrame, bounds: tuple | None = None) -> DataFrame:
     """Batch rows whose key is definitely absent from ``stored``.
 
     All copies of an unseen key are returned; batch rows do not block each
     other. Expects batch rows with a station and time.
     """
-    keys = stored_keys(stored, batch)
+    keys = stored_keys(stored, batch, bounds)
     return batch.join(keys, blocking_condition(batch, keys), "left_anti")
 
 
@@ -237,6 +239,16 @@ def load_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date,
     keep = ("sensor_id",) + (ARRIVAL if dedupe else ())
     batch = materialize(mart_projection(staged, run_date, keep))
     write_rejects(null_key_rejects(batch), rejects_path)
+    return load_projected(spark, batch, mart_path, dedupe, full_refresh)
+
+
+def load_projected(spark: SparkSession, batch: DataFrame, mart_path: str,
+                   dedupe: bool = False, full_refresh: bool = False,
+                   bounds: tuple | None = None) -> LoadResult:
+    """The load step of ``load_mart`` for a batch already projected to mart
+    columns (plus ``sensor_id`` and, with ``dedupe``, the arrival columns).
+    Rows without a station or time are skipped here. ``bounds`` is the
+    batch's (min, max) time when known."""
     accepted = batch.where(has_key(batch))
     if dedupe:
         accepted = dedupe_readings(accepted, MART_COLUMNS)
@@ -244,7 +256,8 @@ def load_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date,
         write_mart(accepted, mart_path, "overwrite")
         return LoadResult(mart_path, True)
     stored = spark.read.parquet(mart_path)
-    write_mart(unseen_readings(accepted.select(*MART_COLUMNS), stored), mart_path, "append")
+    write_mart(unseen_readings(accepted.select(*MART_COLUMNS), stored, bounds), mart_path,
+               "append")
     return LoadResult(mart_path, False)
 
 
@@ -340,22 +353,30 @@ def replay_daily_loads(spark: SparkSession, snapshots: DataFrame, stations: Data
                        rejects_path: str | None = None) -> list[dt.date]:
     """Run one incremental load per UTC landing day, oldest first.
 
-    The documents are first laid out once by landing day, so each daily load
-    reads only its own partition. Day d's readings are loaded with run date
-    d against the mart as the previous day left it, exactly as the daily
-    schedule would have done. Returns the days loaded.
+    Day d's readings are loaded with run date d against the mart as the
+    previous day left it, exactly as the daily schedule would have done.
+    The work that does not depend on the mart is done once for all days:
+    the documents are staged and projected (run date = landing day) in one
+    pass and written by landing day, and the rejects are written once. Each
+    daily load then reads only its own partition. Returns the days loaded.
     """
     from aerolake.operators.staging import stage_readings
 
-    (snapshots.withColumn("landed_date", F.to_date("landed_at"))
-     .write.mode("overwrite").partitionBy("landed_date").parquet(by_day_path))
+    day = F.to_date("landed_at")
+    staged = stage_readings(snapshots, stations, sensors, keep_arrival=True)
+    projected = mart_projection(staged.withColumn("load_day", day), day,
+                                ("sensor_id", "load_day"))
+    projected.write.mode("overwrite").partitionBy("load_day").parquet(by_day_path)
     laid_out = spark.read.parquet(by_day_path)
-    # One row per calendar day: a bounded list of load days.
-    days = sorted(r.landed_date for r in
-                  laid_out.select("landed_date").distinct().collect()
-                  if r.landed_date is not None)
-    for day in days:
-        docs = laid_out.where(F.col("landed_date") == F.lit(day)).drop("landed_date")
-        load_mart(spark, stage_readings(docs, stations, sensors), mart_path, day,
-                  rejects_path=rejects_path)
+    write_rejects(null_key_rejects(laid_out), rejects_path)
+    # One row per calendar day (a bounded list): each day's time range, so a
+    # daily load can prune the stored mart without a query of its own.
+    ranges = (laid_out.where(has_key(laid_out)).groupBy("load_day")
+              .agg(F.min("last_updated").alias("lo"), F.max("last_updated").alias("hi"))
+              .collect())
+    bounds = {r.load_day: (r.lo, r.hi) for r in ranges if r.load_day is not None}
+    days = sorted(bounds)
+    for d in days:
+        load_projected(spark, laid_out.where(F.col("load_day") == F.lit(d)), mart_path,
+                       bounds=bounds[d])
     return days

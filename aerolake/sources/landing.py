@@ -306,8 +306,10 @@ def compact(snapshots: DataFrame, table_path: str) -> None:
     """Rewrite landed documents as a Parquet table partitioned by fetch date.
 
     An overwrite, so a rerun over the same landing zone gives the same table.
+    Rows are rebalanced by fetch date, so each date gets few, well-sized
+    files and a busy date is split over several tasks.
     """
-    (with_fetch_date(snapshots).repartition("fetch_date", "snapshot_name")
+    (with_fetch_date(snapshots).hint("rebalance", "fetch_date")
      .write.mode("overwrite").partitionBy("fetch_date").parquet(table_path))
 
 
