@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import utc_date
+from aerolake.plans.materialize import materialize
 
 MART_COLUMNS = (
     "run_date", "location_id", "location_name", "city", "country", "parameter",
@@ -197,20 +198,6 @@ def write_mart(df: DataFrame, path: str, mode: str) -> None:
      .parquet(path))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back by every later step.
-
-    A reliable checkpoint into the session's checkpoint folder (shared
-    storage on a cluster): the load's several passes (rejects, time bounds,
-    key test, write) read the staged rows instead of unnesting the documents
-    again, and a lost executor does not send them back to the raw input.
-    Without a checkpoint folder the rows are persisted instead.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def write_rejects(rejects: DataFrame, path: str | None) -> None:
     if path is not None:
         rejects.select(*REJECT_COLUMNS).write.mode("append").parquet(path)
