@@ -4,21 +4,17 @@ Each job takes ``(spark, base_dir)``, reads whole tables from ``base_dir`` and
 returns the DataFrame of one dataset. Jobs that write (mart loads, landing,
 compaction, reports) write into a fresh folder under the session's work area
 and return what they wrote, read back.
-
-The work area is ``spark.checkpoint.dir`` of the session (a shared folder on
-a cluster). Only a local session without one gets a private temporary folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.operators import dimensions, mart, quality, reports, staging
+from aerolake.plans.workspace import work_area
 from aerolake.sources import landing
 from aerolake.sources import tables as T
 
@@ -30,18 +26,6 @@ DEFAULT_CITY_SLUG = "veltmoor"
 DEFAULT_REPORT_SLUGS = ("veltmoor", "nowhereton")
 
 
-def work_area(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the session's work area."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-        root = tempfile.mkdtemp(prefix="aerolake-")
-        sc.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/aerolake/{job}/{uuid.uuid4().hex}"
-
-
 # ------------------------------------------------------------ staging
 
 

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from aerolake.plans.workspace import shared_root
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back by every later step.
 
-    A reliable checkpoint into the session's checkpoint folder (shared
-    storage on a cluster): later passes read the stored rows instead of
-    recomputing them from the raw input, and a lost executor does not send
-    them back to it either. Without a checkpoint folder the rows are
-    persisted instead.
+    A reliable checkpoint in the session's checkpoint folder: later passes
+    read the stored rows instead of recomputing them from the raw input, and
+    a lost executor does not send them back to it either.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
