@@ -83,6 +83,15 @@ def _prefix_length(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
+def _may_overlap(percent: int, size_a: str, pos_a: str, size_b: str, pos_b: str) -> str:
+    """SQL for: two sets whose first common n-gram stands at these positions may
+    be alike. Sets of sizes s and t are alike only if they share at least
+    ``percent * (s + t) / (100 + percent)`` n-grams, and from the first common
+    one on they share no more than are left."""
+    return (f"(100 + {percent}) * least({size_a} - {pos_a}, {size_b} - {pos_b})"
+            f" >= {percent} * ({size_a} + {size_b})")
+
+
 def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """Near-duplicate class of every document of ``docs`` (``doc_id``, ``text``).
 
@@ -122,7 +131,7 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
     members = sketches.where("size > 0").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.any_value("size").alias("size"), F.any_value("grp").alias("grp"))
     members = materialize(members.where("node is not null"))
-    meetings = materialize(_meetings(sketches))
+    meetings = materialize(_meetings(sketches, percent))
 
     first = _verified(docs, _first_pairs(members, meetings), n, percent, common)
     joined = connected_components(first.where("alike"))
@@ -139,16 +148,18 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
                     F.coalesce("component", F.least("of_set", "doc_id"), "doc_id").alias("component_id")))
 
 
-def _meetings(sketches: DataFrame) -> DataFrame:
-    """``(gram, grp, size, pos, center)``: groups that share a prefix n-gram, each
-    with the group that has it earliest."""
+def _meetings(sketches: DataFrame, percent: int) -> DataFrame:
+    """``(gram, grp, size, pos, center, near)``: groups that share a prefix n-gram,
+    each with the group that has it earliest and whether the two may be alike."""
     groups = sketches.where("size > 0 and doc_id is not null").groupBy("grp", "size").agg(
         F.any_value("prefix").alias("prefix"))
-    tokens = materialize(groups.select("grp", "size", F.posexplode("prefix").alias("pos", "gram")))
+    tokens = groups.select("grp", "size", F.posexplode("prefix").alias("pos", "gram"))
     shared = (tokens.groupBy("gram")
               .agg(F.count("*").alias("groups"), F.min(F.struct("pos", "size", "grp")).alias("c"))
-              .where("groups > 1").select("gram", F.col("c.grp").alias("center")))
-    return tokens.join(shared, "gram")
+              .where("groups > 1").select("gram", "c"))
+    return tokens.join(shared, "gram").select(
+        "gram", "grp", "size", "pos", F.col("c.grp").alias("center"),
+        F.expr(_may_overlap(percent, "size", "pos", "c.size", "c.pos")).alias("near"))
 
 
 def _first_pairs(members: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -156,7 +167,7 @@ def _first_pairs(members: DataFrame, meetings: DataFrame) -> DataFrame:
     and groups with the center of each meeting."""
     firsts = members.groupBy("grp").agg(F.min("node").alias("first"))
     inside = members.join(firsts, "grp").select(F.col("first").alias("a"), F.col("node").alias("b"))
-    across = (meetings.where("grp != center").select("grp", "center").distinct()
+    across = (meetings.where("near and grp != center").select("grp", "center").distinct()
               .join(firsts.withColumnRenamed("first", "x"), "grp")
               .join(firsts.select(F.col("grp").alias("center"), F.col("first").alias("y")), "center")
               .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
@@ -164,22 +175,16 @@ def _first_pairs(members: DataFrame, meetings: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(members: DataFrame, meetings: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members in different components that size and position allow.
-
-    Two sets of sizes s and t are alike only if they share at least
-    ``percent * (s + t) / (100 + percent)`` n-grams. After their first common
-    one, at positions p and q, they can share no more than are left.
-    """
+    """Pairs of members in different components that size and position allow."""
     nodes = (members.join(joined, members.node == joined.id, "left")
              .select("node", "grp", F.coalesce("component", "node").alias("comp")))
-    held = materialize(meetings.drop("center").join(nodes, "grp"))
+    held = materialize(meetings.drop("center", "near").join(nodes, "grp"))
     # What one component has of a meeting is compared by its distinct sizes and positions.
     open_ = held.groupBy("gram").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo < hi")
     kinds = (held.join(open_, "gram", "left_semi").select("gram", "comp", "size", "pos").distinct())
     x, y = (kinds.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("comp", "size", "pos"))) for s in "xy")
     possible = x.join(y, "gram").where(
-        f"comp_x < comp_y and (100 + {percent}) * least(size_x - pos_x, size_y - pos_y)"
-        f" >= {percent} * (size_x + size_y)")
+        "comp_x < comp_y and " + _may_overlap(percent, "size_x", "pos_x", "size_y", "pos_y"))
     for s in "xy":
         possible = possible.join(
             held.select("gram", F.col("node").alias(f"node_{s}"),
