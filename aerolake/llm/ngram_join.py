@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm import words
 from aerolake.llm.components import connected_components
+from aerolake.plans.broadcast import small_side
 from aerolake.plans.materialize import materialize
 
 # n-grams that are put last in the order, because many documents hold them. The
@@ -36,7 +37,8 @@ from aerolake.plans.materialize import materialize
 MAX_COMMON = 500_000
 # An n-gram counts as repeated in a batch of documents from this many on.
 _REPEATED = 3
-_BLOCK = 8 << 20
+# Ids of 8 bytes each that are sent to all tasks at most.
+MAX_SENT_IDS = 2_000_000
 
 
 def _sets(texts: pa.Array, n: int, common: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -197,7 +199,10 @@ def _remaining_pairs(members: DataFrame, meetings: DataFrame, joined: DataFrame,
 def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int, common) -> DataFrame:
     """``pairs`` (``a``, ``b``) with ``alike``: whether their whole sets overlap enough."""
     pairs = materialize(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Few documents are compared. While their ids are few enough to send to all
+    # tasks, the texts stay where they are; else both sides are shuffled.
+    wanted = small_side(materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()),
+                        MAX_SENT_IDS)
 
     def sets(batches):
         for batch in batches:
