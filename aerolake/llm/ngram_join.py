@@ -64,8 +64,7 @@ def _common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
 
     def count(batches):
         for batch in batches:
-            texts = batch.column(0)
-            found = list(_sets(texts, n))
+            found = [s for part in words.small_batches([batch], 0) for s in _sets(part.column(0), n)]
             grams, times = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             often = times >= _REPEATED
             yield pa.RecordBatch.from_arrays(
@@ -114,7 +113,7 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
     common = spark.sparkContext.broadcast(_common_ngrams(docs, n))
 
     def sketch(batches):
-        for batch in batches:
+        for batch in words.small_batches(batches):
             ids, size, digest, group, prefix = batch.column(0), [], [], [], []
             for s in _sets(batch.column(1), n, common.value):
                 size.append(len(s))
@@ -205,7 +204,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int, common) -
                         MAX_SENT_IDS)
 
     def sets(batches):
-        for batch in batches:
+        for batch in words.small_batches(batches):
             found = [s.astype(np.int64) for s in _sets(batch.column(1), n, common.value)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["id", "grams"])

@@ -123,11 +123,12 @@ def word_runs(hashes: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.n
     return h, runs
 
 
-def row_blocks(texts: np.ndarray, most: int) -> list[tuple[int, int]]:
-    """Row ranges of at most ``most`` bytes each, or of one longer text."""
-    out, a, rows = [], 0, len(texts) - 1
-    while a < rows:
-        b = max(a + 1, int(np.searchsorted(texts, texts[a] + most, side="right")) - 1)
-        out.append((a, min(b, rows)))
-        a = b
-    return out
+def small_batches(batches, texts: int = 1, most: int = 4 << 20):
+    """The same rows in batches of at most ``most`` bytes of column ``texts``, or of
+    one longer text, so that work on all words of a batch stays small."""
+    for batch in batches:
+        starts, a = text_bytes(batch.column(texts))[1], 0
+        while a < batch.num_rows:
+            b = max(a + 1, int(np.searchsorted(starts, starts[a] + most, side="right")) - 1)
+            yield batch.slice(a, b - a)
+            a = b
