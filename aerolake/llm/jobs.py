@@ -1,16 +1,44 @@
 """Corpus jobs over a folder of stored tables.
 
 Each job takes ``(spark, base_dir)``, reads whole tables from ``base_dir`` and
-returns one DataFrame.
+returns one DataFrame. Tokenizer files come from the folder in the
+environment variable ``TOKENIZER_DIR``. Files that a job writes go to a new
+folder under the session's work area.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.llm import ngram_join
+from aerolake.llm import attribution, ngram_join, packing, sharding, wavelet
+from aerolake.plans.workspace import work_area
 from aerolake.sources.tables import read_table
 
 
+def read_tokenizer(name: str, folder: str | None = None) -> str:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return ngram_join.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return packing.pack_documents(read_table(spark, base_dir, "documents"), read_tokenizer("byte_bpe_50k.json"))
+
+
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = work_area(spark, "token_files")
+    files = wavelet.write_tokens(read_table(spark, base_dir, "documents"), read_tokenizer("word_bpe_49k.json"), folder)
+    return wavelet.read_tokens(files, folder)
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sharding.shard_documents(read_table(spark, base_dir, "documents"), work_area(spark, "slot_map"))
+
+
+def line_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return attribution.section_tokens(read_table(spark, base_dir, "documents"), read_tokenizer("byte_bpe_50k.json"))
