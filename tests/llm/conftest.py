@@ -1,3 +1,4 @@
+import functools
 import os
 
 import pytest
@@ -40,8 +41,9 @@ def tokenizer_json():
 @pytest.fixture(scope="session")
 def encode():
     """Ids and spans of a whole text, straight from the tokenizer."""
+    read = functools.cache(Tokenizer.from_str)
+
     def run(tokenizer_json, text):
-        t = Tokenizer.from_str(tokenizer_json)
-        t.encode_special_tokens = True
-        return t.encode(text or "", add_special_tokens=False)
+        read(tokenizer_json).encode_special_tokens = True
+        return read(tokenizer_json).encode(text or "", add_special_tokens=False)
     return run
