@@ -8,11 +8,13 @@ folder under the session's work area.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.llm import attribution, ngram_join, packing, sharding, wavelet
+from aerolake.llm import (attribution, decontamination, embedding_groups, languages, masked_lm, ngram_join, packing,
+                          sharding, warc, wavelet)
 from aerolake.plans.workspace import work_area
 from aerolake.sources.tables import read_table
 
@@ -42,3 +44,26 @@ def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return attribution.section_tokens(read_table(spark, base_dir, "documents"), read_tokenizer("byte_bpe_50k.json"))
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return decontamination.contaminated_documents(read_table(spark, base_dir, "documents"),
+                                                  read_table(spark, base_dir, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return embedding_groups.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = work_area(spark, "archives")
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return warc.read_records(warc.write_pages(read_table(spark, base_dir, "pages"), folder, now), folder)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return languages.document_languages(read_table(spark, base_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return masked_lm.score_documents(read_table(spark, base_dir, "documents"))

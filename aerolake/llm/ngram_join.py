@@ -149,6 +149,17 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
                     F.coalesce("component", F.least("of_set", "doc_id"), "doc_id").alias("component_id")))
 
 
+def keep_one_of_each(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
+    """The rows of ``docs`` without near duplicates, with all their columns.
+
+    Of each group of linked documents the one with the smallest ``doc_id``
+    stays. Rows that repeat a ``doc_id`` are one document and stay or go
+    together. A row without ``doc_id`` stays.
+    """
+    gone = near_duplicates(docs, n, percent).where("doc_id != component_id").select("doc_id")
+    return docs.join(small_side(materialize(gone), MAX_SENT_IDS), "doc_id", "left_anti").select(docs.columns)
+
+
 def _meetings(sketches: DataFrame, percent: int) -> DataFrame:
     """``(gram, grp, size, pos, center, near)``: groups that share a prefix n-gram,
     each with the group that has it earliest and whether the two may be alike."""
