@@ -27,8 +27,10 @@ from aerolake.llm.files import new_file, open_folder
 from aerolake.plans.materialize import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Bytes after which a task begins a new archive, of one read, and between two records that are still read at once.
+# Bytes after which a task begins a new archive, and that one task reads.
 FILE_BYTES = 256 << 20
+TASK_BYTES = 256 << 20
+# Bytes of one read, and between two records that are still read at once.
 RANGE_BYTES = 8 << 20
 GAP_BYTES = 64 << 10
 
@@ -159,7 +161,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield _batch([_read_record(content[e["offset"] - first:e["offset"] - first + e["length"]])
                               for e in group], RECORDS)
 
-    places = index.select("path", "offset", "length").repartitionByRange("path", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    places = index.select("path", "offset", "length").repartitionByRange(tasks, "path", "offset")
     return places.sortWithinPartitions("path", "offset").mapInArrow(read, RECORDS)
 
 
