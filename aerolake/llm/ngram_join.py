@@ -37,6 +37,8 @@ from aerolake.plans.materialize import materialize
 MAX_COMMON = 500_000
 # An n-gram counts as repeated in a batch of documents from this many on.
 _REPEATED = 3
+# Values by which the n-grams of a set are tallied, a power of two.
+_TALLY = 256
 # Ids of 8 bytes each that are sent to all tasks at most.
 MAX_SENT_IDS = 2_000_000
 
@@ -216,15 +218,28 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int, common) -
 
     def sets(batches):
         for batch in words.small_batches(batches):
-            found = [s.astype(np.int64) for s in _sets(batch.column(1), n, common.value)]
+            found = list(_sets(batch.column(1), n, common.value))
+            tally = [np.bincount((s & np.uint64(_TALLY - 1)).astype(np.int64), minlength=_TALLY) for s in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["id", "grams"])
-
-    grams = docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "id long, grams array<long>")
-    grams = materialize(grams)
-    both = (pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("ga")), "a")
-            .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("gb")), "b"))
-    shared = F.size(F.array_intersect("ga", "gb"))
-    return materialize(
-        both.select("a", "b", shared.alias("i"), (F.size("ga") + F.size("gb")).alias("both"))
-        .groupBy("a", "b").agg(F.max(F.expr(f"100 * i >= {percent} * (both - i)")).alias("alike")))
+                [batch.column(0), pa.array([s.astype(np.int64) for s in found], pa.list_(pa.int64())),
+                 pa.array(tally, pa.list_(pa.int32()))], names=["id", "grams", "tally"])
+
+    sets_of = materialize(docs.join(wanted, "doc_id", "left_semi").mapInArrow(
+        sets, "id long, grams array<long>, tally array<int>"))
+
+    def with_both(pairs, column):
+        for end in "ab":
+            pairs = pairs.join(sets_of.select(F.col("id").alias(end), F.size("grams").alias(f"size_{end}"),
+                                              F.col(column).alias(f"of_{end}")), end)
+        return pairs
+
+    def alike(shared):
+        return F.max(F.expr(f"100 * {shared} >= {percent} * (size_a + size_b - {shared})"))
+
+    # Two sets share no more than the smaller of their tallies, value by value. This rules
+    # most pairs out before whole sets are moved.
+    most = "aggregate(zip_with(of_a, of_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
+    bounded = materialize(with_both(pairs, "tally").groupBy("a", "b").agg(alike(most).alias("alike")))
+    exact = (with_both(bounded.where("alike").select("a", "b"), "grams")
+             .withColumn("shared", F.size(F.array_intersect("of_a", "of_b"))).groupBy("a", "b").agg(alike("shared").alias("alike")))
+    return materialize(exact.unionByName(bounded.where("not alike")))
