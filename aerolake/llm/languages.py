@@ -69,7 +69,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
     def count(batches):
         counts: dict[str, np.ndarray] = {}
-        for batch in words.small_batches(batches, 0):
+        for batch in words.small_batches(batches, 0, 1 << 20):
             found, lang = letters_of(batch.column(0)), batch.column(1).dictionary_encode()
             labels = lang.indices.to_numpy()[found.text]
             label = np.repeat(labels, np.diff(np.append(found.words, len(found.grams))))
@@ -155,7 +155,7 @@ def identify(docs: DataFrame, model: LanguageModel, carry=("doc_id",)) -> DataFr
 
     def predict(batches):
         model = LanguageModel(*sent.value)
-        for batch in words.small_batches(batches, most=(16 << 20) // max(4, len(model.names))):
+        for batch in words.small_batches(batches, most=(4 << 20) // max(4, len(model.names))):
             found, n = letters_of(batch.column(1)), batch.num_rows
             known = np.zeros(n, bool)
             if model.names:

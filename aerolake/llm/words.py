@@ -123,7 +123,7 @@ def word_runs(hashes: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.n
     return h, runs
 
 
-def small_batches(batches, texts: int = 1, most: int = 4 << 20):
+def small_batches(batches, texts: int = 1, most: int = 2 << 20):
     """The same rows in batches of at most ``most`` bytes of column ``texts``, or of
     one longer text, so that work on all words of a batch stays small."""
     for batch in batches:
