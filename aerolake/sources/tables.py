@@ -25,13 +25,17 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
     All instants are UTC; adaptive execution re-plans joins and coalesces
     shuffle partitions at run time, and splits skewed join partitions (one
-    station carries a large share of all readings).
+    station carries a large share of all readings). Timestamps are written in
+    the form whose statistics Parquet readers can use to skip data. Python
+    tasks get their rows in small batches, however long the rows are.
     """
     conf = spark.conf
     conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     return spark
 
 
