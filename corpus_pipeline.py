@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.llm import decontamination, languages, ngram_join, packing
 from aerolake.llm.jobs import read_tokenizer
 from aerolake.plans.workspace import work_area
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import prepare_session, read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that are not in any language."""
+    prepare_session(spark)
     return languages.keep_identified(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    prepare_session(spark)
     return ngram_join.keep_one_of_each(docs, n=5, percent=80)
 
 
@@ -32,6 +34,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
+    prepare_session(spark)
     return packing.pack_documents(docs, read_tokenizer("byte_bpe_50k.json"))
 
 
