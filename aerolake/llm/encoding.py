@@ -63,7 +63,6 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words = _Known(self._word)
         self.marks = _Known(self._ids)
         self.whole = _Known(lambda piece: self._learn("", piece))
         self.after_space = _Known(lambda piece: self._learn(self.lead, piece))
@@ -82,11 +81,14 @@ class TextEncoder:
                 self.last.append(b)
         else:
             word = piece.rstrip(_MARKS)
-            ids = self.words[lead, word] if word.isalpha() else None
-            if ids is None:
+            if not self._one_unit(word):
                 ids = self._ids(lead + piece)
-            elif len(word) < len(piece):
-                ids += self.marks[piece[len(word):]]
+            elif len(word) == len(piece):
+                ids = self._word(lead, word)
+            else:
+                known = (self.after_space if lead else self.whole)[word]
+                ids = self.ids[self.begin[known]:self.begin[known] + self.count[known]]
+                ids.extend(self.marks[piece[len(word):]])
         self.begin.append(len(self.ids))
         self.count.append(len(ids))
         self.ids.extend(ids)
@@ -95,20 +97,18 @@ class TextEncoder:
     def _ids(self, text: str) -> tuple[int, ...]:
         return tuple(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _word(self, key: tuple[str, str]) -> tuple[int, ...] | None:
-        """Ids of a word of letters only, straight from the tokenizer's model.
+    def _one_unit(self, word: str) -> bool:
+        """Whether the tokenizer takes a word as one unit: it has letters only, also when normalised."""
+        return word.isalpha() and (self.normalizer is None or self.normalizer.normalize_str(word).isalpha())
 
-        Such a word is one unit for the tokenizer, so its split pattern need
-        not run. None if normalising the word leaves more than letters.
-        """
-        lead, text = key
+    def _word(self, lead: str, word: str) -> list[int]:
+        """Ids of a word that is one unit, straight from the tokenizer's model: its split
+        pattern need not run."""
         if self.normalizer is not None:
-            text = self.normalizer.normalize_str(text)
-            if not text.isalpha():
-                return None
-        if not text.isascii():
-            text = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return tuple([t.id for t in self.model.tokenize(_BYTE_LETTERS[32] + text if lead else text)])
+            word = self.normalizer.normalize_str(word)
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return [t.id for t in self.model.tokenize(_BYTE_LETTERS[32] + word if lead else word)]
 
     def _pieces(self, text: str) -> list[int]:
         """Codes of the pieces of ``text`` in order."""
