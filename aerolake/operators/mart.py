@@ -31,6 +31,8 @@ MART_COLUMNS = (
     "run_date", "location_id", "location_name", "city", "country", "parameter",
     "value", "unit", "last_updated", "reading_date",
 )
+MART_SCHEMA = ("run_date date, location_id long, location_name string, city string, country string, "
+               "parameter string, value double, unit string, last_updated timestamp, reading_date date")
 KEY = ("location_id", "parameter", "last_updated")
 # Arrival order of a reading: landing time, file name, position in results.
 ARRIVAL = ("landed_at", "snapshot_name", "position")
@@ -86,6 +88,19 @@ def blocking_condition(batch: DataFrame, stored: DataFrame) -> Column:
                | batch["parameter"].isNull() | stored["_s_parameter"].isNull()))
 
 
+def time_range(df: DataFrame) -> tuple[int | None, int | None]:
+    """First and last ``last_updated`` in microseconds since 1970, which no time zone changes."""
+    return tuple(df.agg(F.unix_micros(F.min("last_updated")), F.unix_micros(F.max("last_updated"))).first())
+
+
+def within(bounds: tuple[int | None, int | None]) -> Column:
+    """Whether ``last_updated`` lies in a time range; never, if the range is empty."""
+    lo, hi = bounds
+    if lo is None:
+        return F.lit(False)
+    return F.col("last_updated").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
+
+
 def stored_keys(stored: DataFrame, batch: DataFrame | None = None,
                 bounds: tuple | None = None) -> DataFrame:
     """Distinct stored keys that can block a batch row.
@@ -96,15 +111,11 @@ def stored_keys(stored: DataFrame, batch: DataFrame | None = None,
     file and row-group statistics, so stored files of other days are skipped
     (the mart is laid out by reading date). The stored ``reading_date`` is
     not trusted for this, since a stored row may carry a NULL or stale one.
-    ``bounds`` gives the batch's (min, max) time when it is already known.
+    ``bounds`` gives the batch's :func:`time_range` when it is already known.
     """
     s = stored.where(F.col("location_id").isNotNull() & F.col("last_updated").isNotNull())
     if batch is not None:
-        lo, hi = bounds or batch.agg(F.min("last_updated"), F.max("last_updated")).first()
-        if lo is None:
-            s = s.limit(0)
-        else:
-            s = s.where(F.col("last_updated").between(F.lit(lo), F.lit(hi)))
+        s = s.where(within(bounds or time_range(batch)))
     return s.select(
         F.col("location_id").alias("_s_location_id"),
         F.col("parameter").alias("_s_parameter"),
@@ -186,8 +197,8 @@ def mart_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    """The stored mart in its column order."""
-    return spark.read.parquet(path).select(*MART_COLUMNS)
+    """The stored mart in its column order. It may hold no file yet."""
+    return spark.read.schema(MART_SCHEMA).parquet(path).select(*MART_COLUMNS)
 
 
 def write_mart(df: DataFrame, path: str, mode: str) -> None:
@@ -199,8 +210,14 @@ def write_mart(df: DataFrame, path: str, mode: str) -> None:
 
 
 def write_rejects(rejects: DataFrame, path: str | None) -> None:
-    if path is not None:
-        rejects.select(*REJECT_COLUMNS).write.mode("append").parquet(path)
+    """Add to the stored rejects those rows that they do not hold yet, so that
+    loading a batch again adds nothing. Rows repeated in a batch stay repeated."""
+    if path is None:
+        return
+    rejects = rejects.select(*REJECT_COLUMNS)
+    if path_exists(rejects.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
+        rejects = rejects.exceptAll(rejects.sparkSession.read.schema(rejects.schema).parquet(path))
+    rejects.write.mode("append").parquet(path)
 
 
 @dataclass
@@ -242,7 +259,7 @@ def load_projected(spark: SparkSession, batch: DataFrame, mart_path: str,
     if full_refresh or not mart_exists(spark, mart_path):
         write_mart(accepted, mart_path, "overwrite")
         return LoadResult(mart_path, True)
-    stored = spark.read.parquet(mart_path)
+    stored = read_mart(spark, mart_path)
     write_mart(unseen_readings(accepted.select(*MART_COLUMNS), stored, bounds), mart_path,
                "append")
     return LoadResult(mart_path, False)
@@ -284,7 +301,7 @@ def upsert_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date
     if not mart_exists(spark, mart_path):
         write_mart(reduced, mart_path, "overwrite")
         return
-    stored = spark.read.parquet(mart_path).select(*MART_COLUMNS)
+    stored = read_mart(spark, mart_path)
     keys = reduced.select(*[F.col(c).alias(f"_b_{c}") for c in KEY])
 
     def same_key(rows: DataFrame) -> Column:
@@ -306,7 +323,7 @@ def upsert_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date
     staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
     write_mart(kept.select(*MART_COLUMNS).unionByName(reduced.select(*MART_COLUMNS)),
                staging, "overwrite")
-    (spark.read.parquet(staging).select(*MART_COLUMNS)
+    (read_mart(spark, staging)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("reading_date")
@@ -359,7 +376,8 @@ def replay_daily_loads(spark: SparkSession, snapshots: DataFrame, stations: Data
     # One row per calendar day (a bounded list): each day's time range, so a
     # daily load can prune the stored mart without a query of its own.
     ranges = (laid_out.where(has_key(laid_out)).groupBy("load_day")
-              .agg(F.min("last_updated").alias("lo"), F.max("last_updated").alias("hi"))
+              .agg(F.unix_micros(F.min("last_updated")).alias("lo"),
+                   F.unix_micros(F.max("last_updated")).alias("hi"))
               .collect())
     bounds = {r.load_day: (r.lo, r.hi) for r in ranges if r.load_day is not None}
     days = sorted(bounds)

@@ -17,6 +17,7 @@ them: recomputing the DataFrame would call the API again.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import socket
 import sys
 import time
@@ -27,6 +28,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aerolake.sources import landing
 
@@ -66,7 +68,7 @@ def _attempt_all(row: dict, transport: Transport, max_attempts: int,
             error = None
         except (TimeoutError, socket.timeout):
             status, body, error = None, None, "timeout"
-        except OSError as exc:
+        except (OSError, http.client.HTTPException) as exc:  # the latter: a reply that breaks off
             status, body, error = None, None, f"connection error: {type(exc).__name__}"
         if status is not None and status not in RETRYABLE_STATUS:
             break
@@ -105,6 +107,6 @@ def classify(outcomes: DataFrame) -> DataFrame:
     """Fetch outcomes with ``ok``, ``n_readings`` and ``error`` as the ingest
     job defines them, plus the number of attempts."""
     classified = landing.ingest_outcomes(outcomes)
-    return classified.join(outcomes.select("request_id", "attempts"), "request_id").select(
+    return classified.join(outcomes.select("request_id", "attempts", "transport_error"), "request_id").select(
         "request_id", "city", "location_id", "fetched_at", "attempts", "ok", "n_readings",
-        "error")
+        F.coalesce("transport_error", "error").alias("error"))

@@ -44,11 +44,13 @@ def snapshot_stream(spark: SparkSession, landing_path: str,
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds a
     micro-batch. New files anywhere under the landing folder are picked up,
-    also in partitions of earlier fetch dates.
+    also in partitions of earlier fetch dates and with old modification times,
+    as a backfill may leave them.
     """
     reader = (spark.readStream.schema(landing.SNAPSHOT_SCHEMA)
               .option("timestampFormat", landing.LANDED_AT_FORMAT)
-              .option("mode", "FAILFAST"))
+              .option("mode", "FAILFAST")
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.json(landing_path).select(*landing.SNAPSHOT_SCHEMA.fieldNames())
@@ -145,9 +147,8 @@ def start_dedupe_readings(stream: DataFrame, stations: DataFrame, sensors: DataF
         firsts = mart.dedupe_readings(staged, payload).withColumn(
             "_sensor_key", F.when(F.col("parameter").isNull(), F.col("sensor_id")))
         if mart.path_exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id)
-            lo, hi = firsts.agg(F.min("last_updated"), F.max("last_updated")).first()
-            seen = seen.where(F.col("last_updated").between(F.lit(lo), F.lit(hi)))
+            seen = (spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
+                    .where((F.col("batch_id") < batch_id) & mart.within(mart.time_range(firsts))))
             firsts = firsts.join(seen, [firsts[c].eqNullSafe(seen[c]) for c in DEDUPE_KEY],
                                  "left_anti")
         firsts.select(*payload).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
@@ -162,6 +163,8 @@ def start_dedupe_readings(stream: DataFrame, stations: DataFrame, sensors: DataF
 
 
 DEDUPE_KEY = ("location_id", "parameter", "last_updated", "_sensor_key")
+SEEN_SCHEMA = ("location_id long, parameter string, last_updated timestamp, _sensor_key long, "
+               "batch_id long, reading_date date")
 
 
 def start_check_counts(stream: DataFrame, stations: DataFrame, sensors: DataFrame,
@@ -205,7 +208,7 @@ def start_reports(stream: DataFrame, sensors: DataFrame, output_dir: str, checkp
 
     def previous(name: str, batch_id: int) -> DataFrame | None:
         path = f"{base}/_state/{name}/v={batch_id - 1}"
-        return spark.read.parquet(path) if batch_id > 0 and mart.path_exists(spark, path) else None
+        return spark.read.parquet(path) if batch_id > 0 else None  # fails if the version is lost
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         readings = reports.report_readings(batch, sensors)

@@ -1,6 +1,7 @@
 """Mart key rules, deduplication, loads and upserts on small rows built here."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -78,10 +79,34 @@ def test_load_appends_unseen_keys_once_and_rejects_null_keys(spark, tmp_path):
         mart.load_mart(spark, batch, path, RUN, rejects_path=rejects)
     got = sorted((r.parameter, r.value) for r in mart.read_mart(spark, path).collect())
     assert got == [("NO2", 1.0), ("O3", 2.0), ("O3", 2.0)]
-    reasons = sorted(r.reason for r in spark.read.parquet(rejects).distinct().collect())
+    reasons = sorted(r.reason for r in spark.read.parquet(rejects).collect())
     assert reasons == ["no_station", "no_time"]
 
 
+def test_a_first_batch_without_accepted_rows_leaves_a_mart_that_loads(spark, tmp_path):
+    path = str(tmp_path / "mart")
+    mart.load_mart(spark, staged(spark, [(None, 12, "CO", 2.0, T0, "a", T0, 2)]), path, RUN)
+    assert mart.read_mart(spark, path).count() == 0
+    mart.load_mart(spark, staged(spark, [(1, 12, "CO", 2.0, T0, "a", T0, 2)]), path, RUN)
+    assert mart.read_mart(spark, path).count() == 1
+
+
+def test_a_time_that_occurs_twice_in_local_time_is_loaded_once(spark, tmp_path, monkeypatch):
+    """Clocks in Athens go back on 2026-10-25 at 01:00 UTC."""
+    monkeypatch.setenv("TZ", "Europe/Athens")
+    time.tzset()
+    try:
+        path = str(tmp_path / "mart")
+        at = F.lit("2026-10-25 01:30:00").cast("timestamp")
+        batch = staged(spark, [(1, 12, "CO", 2.0, T0, "a", T0, 2)]).withColumn("last_updated", at)
+        for _ in range(2):
+            mart.load_mart(spark, batch, path, RUN)
+        assert mart.read_mart(spark, path).count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_deduplicated_load_equals_across_batch_boundaries(spark, tmp_path):
     rows = [(1, 10 + i % 3, ["NO2", "O3", "CO"][i % 3], float(i), T0 + dt.timedelta(hours=i % 4),
              f"n{i:02d}", T0 + dt.timedelta(minutes=i), 0) for i in range(24)]
