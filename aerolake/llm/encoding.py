@@ -15,8 +15,8 @@ from array import array
 
 import numpy as np
 
-# Distinct pieces a worker remembers before it starts anew (about 100 MB).
-MAX_PIECES = 600_000
+# Distinct pieces a worker remembers before it forgets the rare ones (about 50 MB).
+MAX_PIECES = 300_000
 
 # Marks that may close a word. None of them can join the word's own tokens.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -60,15 +60,39 @@ class TextEncoder:
         self.lead = "" if drops_white_space(tokenizer_json) else " "
         self.spans = spans
         self.max_pieces = max_pieces
-        self._forget()
+        self._start_anew()
 
-    def _forget(self) -> None:
+    def _start_anew(self) -> None:
         self.marks = _Known(self._ids)
         self.whole = _Known(lambda piece: self._learn("", piece))
         self.after_space = _Known(lambda piece: self._learn(self.lead, piece))
         self.ids = array("I")
         self.first, self.last = array("I"), array("I")  # character spans inside a piece
         self.begin, self.count, self.chars = array("q"), array("q"), array("q")
+        self.uses = np.zeros(0, np.int64)  # of each piece since pieces were last forgotten
+
+    def _forget(self) -> None:
+        """Keep only the pieces used more than once, or none if those are too many as well."""
+        keep = np.append(self.uses, np.zeros(len(self.begin) - len(self.uses), np.int64)) > 1
+        known = self.whole, self.after_space
+        begin, count, chars = (np.frombuffer(a, a.typecode) for a in (self.begin, self.count, self.chars))
+        of_ids = self.ids, self.first, self.last
+        self._start_anew()
+        if 2 * keep.sum() > self.max_pieces:
+            return
+        code, kept = (np.cumsum(keep) - 1).tolist(), keep.tolist()
+        for new, old in zip((self.whole, self.after_space), known):
+            new.update((piece, code[c]) for piece, c in old.items() if kept[c])
+        begin, count = begin[keep], count[keep]
+        ends = np.cumsum(count)
+        at = np.repeat(begin - (ends - count), count) + np.arange(count.sum())
+        self.begin.frombytes((ends - count).tobytes())
+        self.count.frombytes(count.tobytes())
+        for new, old in zip((self.ids, self.first, self.last), of_ids):
+            if len(old):
+                new.frombytes(np.frombuffer(old, old.typecode)[at].tobytes())
+        if len(chars):
+            self.chars.frombytes(chars[keep].tobytes())
 
     def _learn(self, lead: str, piece: str) -> int:
         """Code of a piece not met before."""
@@ -141,6 +165,9 @@ class TextEncoder:
                 pieces[i] = len(got)
                 codes.extend(got)
         codes = np.frombuffer(codes, np.int64) if codes else np.zeros(0, np.int64)
+        uses = np.bincount(codes, minlength=len(self.begin))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
         n = np.frombuffer(self.count, np.int64)[codes] if len(codes) else codes
         ends = np.cumsum(n)
         total = int(ends[-1]) if len(ends) else 0

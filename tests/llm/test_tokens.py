@@ -34,6 +34,18 @@ def test_encoder_gives_the_ids_and_spans_of_whole_texts(tokenizer_json, encode,
         at += n
 
 
+@pytest.mark.parametrize("spans", [False, True])
+def test_encoder_gives_the_same_ids_while_it_forgets_pieces(tokenizer_json, stored, spans):
+    texts = [r.text for r in stored.select("text").collect()] + ODD_TEXTS
+    name = "byte_bpe_50k.json"
+    encoder, small = (TextEncoder(tokenizer_json(name), spans, most) for most in (10**9, 2000))
+    encode_all = TextEncoder.encode_with_spans if spans else TextEncoder.encode
+    for at in range(0, len(texts), 20):
+        for whole, got in zip(encode_all(encoder, texts[at:at + 20]), encode_all(small, texts[at:at + 20])):
+            assert (whole == got).all()
+    assert len(small.begin) < len(encoder.begin)
+
+
 def check_packing(pieces, ids_of):
     documents, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
