@@ -35,7 +35,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return spark
 
 
