@@ -7,7 +7,8 @@ n-gram are compared:
 
 1. Documents with equal sets are one class, joined by a digest.
 2. Classes with the same prefix and the same size form one group. The groups
-   meet in their n-grams; size and position rule most pairs out.
+   meet in their n-grams; size and position rule most pairs out. The classes of
+   one group meet in its first n-gram, also if no other group has it.
 3. In each meeting, every group is first verified against the group whose
    prefix has the n-gram earliest. In a cluster of copies that is the text
    nearest to the original, so one comparison per member already joins most
@@ -164,13 +165,18 @@ def keep_one_of_each(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFram
 
 def _meetings(sketches: DataFrame, percent: int) -> DataFrame:
     """``(gram, grp, size, pos, center, near)``: groups that share a prefix n-gram,
-    each with the group that has it earliest and whether the two may be alike."""
+    each with the group that has it earliest and whether the two may be alike.
+
+    A group whose own sets differ but may be alike also meets itself, in its first
+    n-gram. Different sets of equal size share all but one n-gram at most."""
     groups = sketches.where("size > 0 and doc_id is not null").groupBy("grp", "size").agg(
-        F.any_value("prefix").alias("prefix"))
-    tokens = groups.select("grp", "size", F.posexplode("prefix").alias("pos", "gram"))
+        F.any_value("prefix").alias("prefix"), (F.min("digest") != F.max("digest")).alias("differ"))
+    tokens = groups.select("grp", "size", F.posexplode("prefix").alias("pos", "gram"), F.expr(
+        f"differ and {_may_overlap(percent, 'size', '1', 'size', '1')}").alias("differ"))
     shared = (tokens.groupBy("gram")
-              .agg(F.count("*").alias("groups"), F.min(F.struct("pos", "size", "grp")).alias("c"))
-              .where("groups > 1").select("gram", "c"))
+              .agg(F.count("*").alias("groups"), F.min(F.struct("pos", "size", "grp")).alias("c"),
+                   F.max(F.expr("differ and pos = 0")).alias("within"))
+              .where("groups > 1 or within").select("gram", "c"))
     return tokens.join(shared, "gram").select(
         "gram", "grp", "size", "pos", F.col("c.grp").alias("center"),
         F.expr(_may_overlap(percent, "size", "pos", "c.size", "c.pos")).alias("near"))

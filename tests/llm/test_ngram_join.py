@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from aerolake.llm import ngram_join
@@ -49,6 +50,25 @@ def test_classes_equal_all_pairs(spark, made_up, n, percent):
     assert got == brute_force(made_up, n, percent)
 
 
+def test_copies_that_only_meet_each_other_are_linked(spark, monkeypatch):
+    """Without a list of common n-grams, copies often have the same prefix, which no other text shares."""
+    monkeypatch.setattr(ngram_join, "_common_ngrams", lambda docs, n: np.zeros(0, np.uint64))
+    rng, texts = random.Random(11), []
+    for family in range(300):  # made-up words
+        words = [f"w{family}x{i}" for i in range(rng.randrange(60, 101))]
+        for edits in 2, 0, 1:  # too many between the first copy and the others, but not between those
+            copy = list(words)
+            for _ in range(edits):
+                copy[rng.randrange(len(copy))] = f"edit{rng.random()}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs).collect()}
+    expected = {}
+    for at in range(0, len(texts), 3):
+        expected |= brute_force([(i, texts[i]) for i in range(at, at + 3)], 3, 90)
+    assert got == expected
+
+
 def test_odd_rows_have_a_class(odd_docs, repeated_ids, no_docs):
     got = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(odd_docs).collect()}
     assert got == {i: 10 if i == 11 else i for i in range(odd_docs.count())}
