@@ -13,8 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.llm import (attribution, decontamination, embedding_groups, languages, masked_lm, ngram_join, packing,
-                          sharding, warc, wavelet)
+from aerolake.llm import (attribution, decontamination, embedding_groups, languages, masked_lm, mixing, ngram_join,
+                          packing, sharding, source_divergence, warc, wavelet)
 from aerolake.plans.workspace import work_area
 from aerolake.sources.tables import read_table
 
@@ -67,3 +67,12 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     return masked_lm.score_documents(read_table(spark, base_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mixing.mix_sources(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    return source_divergence.source_divergence(read_table(spark, base_dir, "documents"))
