@@ -13,13 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.operators import dimensions, mart, quality, reports, staging
+from aerolake.operators import audit, dimensions, exposure, mart, quality, reports, staging
 from aerolake.plans.workspace import work_area
 from aerolake.sources import landing
 from aerolake.sources import tables as T
 
 # Load day of the next daily run after the stored period.
 NEXT_LOAD_DATE = dt.date(2026, 6, 1)
+# Days that the backfill replaces, both included.
+BACKFILL_DAYS = (dt.date(2026, 3, 10), dt.date(2026, 3, 16))
 # City whose snapshots the single-city scan selects.
 DEFAULT_CITY_SLUG = "veltmoor"
 # Cities of the no-data report: one with snapshots and one without.
@@ -81,6 +83,11 @@ def hourly_pollutant_means(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.hourly_means(dedupe_readings(spark, base_dir))
 
 
+def peak_8h_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily peak of the running 8-hour mean per station and pollutant."""
+    return exposure.peak_running_means(dedupe_readings(spark, base_dir))
+
+
 def revised_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.revised_readings(T.snapshots(spark, base_dir))
 
@@ -150,7 +157,7 @@ def build_reports(spark: SparkSession, base_dir: str, prefix: str = landing.SNAP
 # ------------------------------------------------------------ mart loads
 
 
-def _seeded_mart(spark: SparkSession, base_dir: str, area: str) -> str:
+def seeded_mart(spark: SparkSession, base_dir: str, area: str) -> str:
     """The stored mart copied into a writable, date-partitioned folder."""
     path = f"{area}/mart"
     mart.write_mart(T.mart_readings(spark, base_dir), path, "overwrite")
@@ -161,8 +168,8 @@ def load_mart(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE,
               dedupe: bool = False) -> DataFrame:
     """Incremental load of all staged readings into a copy of the stored mart."""
     area = work_area(spark, "load_mart")
-    path = _seeded_mart(spark, base_dir, area)
-    mart.load_mart(spark, staged(spark, base_dir, keep_arrival=dedupe), path, run_date,
+    path = seeded_mart(spark, base_dir, area)
+    mart.load_mart(spark, staged(spark, base_dir, keep_arrival=True), path, run_date,
                    rejects_path=f"{area}/rejects", dedupe=dedupe)
     return mart.read_mart(spark, path)
 
@@ -171,34 +178,28 @@ def load_mart_deduped(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DAT
     return load_mart(spark, base_dir, run_date, dedupe=True)
 
 
-def resume_mart_load(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) -> DataFrame:
-    """Run the incremental load, then run it again as a restart would.
-
-    The second run finds every key of the batch stored and appends nothing,
-    so the mart ends as one complete load leaves it.
-    """
-    area = work_area(spark, "resume_mart_load")
-    path = _seeded_mart(spark, base_dir, area)
-    for _ in range(2):
-        mart.load_mart(spark, staged(spark, base_dir), path, run_date,
-                       rejects_path=f"{area}/rejects")
-    return mart.read_mart(spark, path)
-
-
 def rebuild_mart(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) -> DataFrame:
     """Full refresh: the mart built from all staged readings alone."""
     area = work_area(spark, "rebuild_mart")
     path = f"{area}/mart"
-    mart.load_mart(spark, staged(spark, base_dir), path, run_date,
+    mart.load_mart(spark, staged(spark, base_dir, keep_arrival=True), path, run_date,
                    rejects_path=f"{area}/rejects", full_refresh=True)
     return mart.read_mart(spark, path)
 
 
 def upsert_mart(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) -> DataFrame:
     area = work_area(spark, "upsert_mart")
-    path = _seeded_mart(spark, base_dir, area)
+    path = seeded_mart(spark, base_dir, area)
     mart.upsert_mart(spark, staged(spark, base_dir, keep_arrival=True), path, run_date,
-                     staging_root=f"{area}/_staging", rejects_path=f"{area}/rejects")
+                     rejects_path=f"{area}/rejects")
+    return mart.read_mart(spark, path)
+
+
+def backfill_mart_days(spark: SparkSession, base_dir: str, first=BACKFILL_DAYS[0], last=BACKFILL_DAYS[1],
+                       run_date=NEXT_LOAD_DATE) -> DataFrame:
+    """Replace some days of a copy of the stored mart by what the landed documents say now."""
+    path = seeded_mart(spark, base_dir, work_area(spark, "backfill_mart_days"))
+    mart.backfill_days(spark, staged(spark, base_dir, keep_arrival=True), path, first, last, run_date)
     return mart.read_mart(spark, path)
 
 
@@ -206,6 +207,10 @@ def load_summary(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) ->
     return mart.load_counts(staged(spark, base_dir), T.mart_readings(spark, base_dir), run_date)
 
 
+def reconcile_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.reconcile(T.snapshots(spark, base_dir), T.sensors(spark, base_dir), T.mart_readings(spark, base_dir))
+
+
 def mart_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return mart.latest_stored_values(T.mart_readings(spark, base_dir))
 
@@ -213,7 +218,7 @@ def mart_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_load_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the landing zone as one load per UTC landing day, in order."""
     area = work_area(spark, "daily_load_sequence")
-    path = _seeded_mart(spark, base_dir, area)
+    path = seeded_mart(spark, base_dir, area)
     mart.replay_daily_loads(spark, T.snapshots(spark, base_dir), T.stations(spark, base_dir),
                             T.sensors(spark, base_dir), path, f"{area}/by_day",
                             rejects_path=f"{area}/rejects")

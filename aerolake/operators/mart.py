@@ -1,24 +1,23 @@
 """The readings mart: projection, rejects, the NULL-aware key anti-join,
-in-batch deduplication, keyed upsert, and the loads that write them.
+in-batch deduplication, keyed upsert, replacing days, and the loads that write them.
 
 The mart holds one row per reading with the intended key
 ``(location_id, parameter, last_updated)``; the key is not enforced. It is a
-Parquet folder partitioned by ``reading_date`` (the UTC date of
-``last_updated``), so a reading's key always lives in one partition.
-
-Loads are append-only and restartable. Spark's output committer publishes
-task files only at job commit, so a load stopped at any point before the
-commit leaves the mart as it was, and running it again appends exactly the
-rows whose keys are still missing. Rows are rebalanced by reading date
-before the write: adaptive execution packs small dates into one task and
-splits a large date into several, so each date gets few, well-sized files.
+versioned table (see ``aerolake.sources.versions``), laid out by ``reading_date``,
+the UTC date of ``last_updated``.
+
+Every load stores its rows first and then publishes them with one new version.
+A load stopped at any point leaves the mart as it was, a reader never sees
+part of one, and running it again gives what one complete load gives.
+Rows are rebalanced by reading date before the write: adaptive execution packs
+small dates into one task and splits a large date into several, so each date
+gets few, well-sized files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +25,8 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.columns import utc_date
 from aerolake.plans.materialize import materialize
+from aerolake.sources import versions
+from aerolake.sources.versions import path_exists
 
 MART_COLUMNS = (
     "run_date", "location_id", "location_name", "city", "country", "parameter",
@@ -37,6 +38,7 @@ KEY = ("location_id", "parameter", "last_updated")
 # Arrival order of a reading: landing time, file name, position in results.
 ARRIVAL = ("landed_at", "snapshot_name", "position")
 REJECT_COLUMNS = ("location_id", "sensor_id", "value", "last_updated", "reason")
+STORED_REJECTS = (*REJECT_COLUMNS, *ARRIVAL)
 
 
 def _date_lit(run_date: dt.date | str | Column) -> Column:
@@ -180,41 +182,57 @@ def latest_per_key(batch: DataFrame, payload: Sequence[str]) -> DataFrame:
 # ---------------------------------------------------------------- storage
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+def mart_exists(spark: SparkSession, path: str) -> bool:
+    return versions.current_version(spark, path) is not None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
+def read_mart(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The stored mart in its column order, as of a version or as it is now."""
+    return versions.read_version(spark, path, MART_SCHEMA, version).select(*MART_COLUMNS)
 
 
-def mart_exists(spark: SparkSession, path: str) -> bool:
-    """A mart exists once a write has committed into its folder."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def _store_rows(df: DataFrame, path: str) -> list[str]:
+    return versions.store(df.select(*MART_COLUMNS).hint("rebalance", "reading_date"), path, "reading_date")
 
 
-def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    """The stored mart in its column order. It may hold no file yet."""
-    return spark.read.schema(MART_SCHEMA).parquet(path).select(*MART_COLUMNS)
+def write_mart(df: DataFrame, path: str, mode: str) -> None:
+    """Add rows to the mart (``append``), or make them all of it (``overwrite``)."""
+    spark = df.sparkSession
+    before = versions.folders_of(spark, path) if mode == "append" else []
+    versions.publish(spark, path, before + _store_rows(df, path))
 
 
-def write_mart(df: DataFrame, path: str, mode: str) -> None:
-    (df.select(*MART_COLUMNS).hint("rebalance", "reading_date")
-     .write.mode(mode)
-     .option("mapreduce.fileoutputcommitter.algorithm.version", "1")
-     .partitionBy("reading_date")
-     .parquet(path))
+def _rewrite(spark: SparkSession, path: str, touched: Callable[[DataFrame], DataFrame],
+             kept: Callable[[DataFrame], DataFrame], new: DataFrame) -> None:
+    """Replace stored rows by ``new``, rewriting only the data folders that hold such rows.
+
+    ``touched`` picks the rows to be replaced, ``kept`` those that stay. A row is found wherever
+    it is stored, whatever its ``reading_date`` says.
+    """
+    before = versions.folders_of(spark, path)
+    stored = versions.read_folders(spark, path, before, MART_SCHEMA)
+    # One row for each data folder at most.
+    places = {(r[versions.LOAD], r.reading_date)
+              for r in touched(stored).select(versions.LOAD, "reading_date").distinct().collect()}
+
+    def place(folder: str) -> tuple[str, dt.date | None]:
+        load, day = (part.split("=", 1)[1] for part in folder.split("/"))
+        return load, None if day.startswith("__HIVE") else dt.date.fromisoformat(day)
+
+    affected = [f for f in before if place(f) in places]
+    rest = kept(versions.read_folders(spark, path, affected, MART_SCHEMA))
+    rows = rest.select(*MART_COLUMNS).unionByName(new.select(*MART_COLUMNS))
+    versions.publish(spark, path, [f for f in before if f not in set(affected)] + _store_rows(rows, path))
 
 
 def write_rejects(rejects: DataFrame, path: str | None) -> None:
-    """Add to the stored rejects those rows that they do not hold yet, so that
-    loading a batch again adds nothing. Rows repeated in a batch stay repeated."""
+    """Add to the stored rejects those rows that they do not hold yet.
+
+    A reject is known by its document and place there, so loading a batch again adds
+    nothing, while equal readings of two documents both stay."""
     if path is None:
         return
-    rejects = rejects.select(*REJECT_COLUMNS)
+    rejects = rejects.select(*STORED_REJECTS)
     if path_exists(rejects.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
         rejects = rejects.exceptAll(rejects.sparkSession.read.schema(rejects.schema).parquet(path))
     rejects.write.mode("append").parquet(path)
@@ -236,12 +254,11 @@ def load_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date,
     absent, or ``full_refresh`` is set, it is (re)built from every accepted
     row. Otherwise only rows whose key is not yet stored are appended; stored
     rows are never changed. With ``dedupe`` the batch is first reduced to its
-    earliest arrival per key (``staged`` then needs the arrival columns).
-    Reloading the same batch appends nothing, and a stopped load can simply
-    be run again.
+    earliest arrival per key. ``staged`` needs the arrival columns, by which rejects
+    are known, too. Reloading the same batch appends nothing, and a stopped load can
+    simply be run again.
     """
-    keep = ("sensor_id",) + (ARRIVAL if dedupe else ())
-    batch = materialize(mart_projection(staged, run_date, keep))
+    batch = materialize(mart_projection(staged, run_date, ("sensor_id", *ARRIVAL)))
     write_rejects(null_key_rejects(batch), rejects_path)
     return load_projected(spark, batch, mart_path, dedupe, full_refresh)
 
@@ -286,48 +303,49 @@ def load_counts(staged: DataFrame, stored: DataFrame, run_date) -> DataFrame:
 
 
 def upsert_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date,
-                staging_root: str, rejects_path: str | None = None) -> None:
+                rejects_path: str | None = None) -> None:
     """Keyed upsert: batch rows replace stored rows with the same key.
 
     The batch is reduced to its latest arrival per key (NULL equal to NULL).
-    Only the reading dates the batch touches are rewritten: their new content
-    (stored rows with no batch key, plus the batch rows) is first written in
-    full to a staging folder, and then swapped in with a dynamic partition
-    overwrite. A failure before the swap leaves the old mart untouched.
+    Only stored rows in the batch's time range are compared with it, and only the
+    data folders that hold a replaced row are rewritten.
     """
-    batch = materialize(mart_projection(staged, run_date, ARRIVAL + ("sensor_id",)))
+    batch = materialize(mart_projection(staged, run_date, ("sensor_id", *ARRIVAL)))
     write_rejects(null_key_rejects(batch), rejects_path)
-    reduced = latest_per_key(batch.where(has_key(batch)), MART_COLUMNS)
+    reduced = materialize(latest_per_key(batch.where(has_key(batch)), MART_COLUMNS))
     if not mart_exists(spark, mart_path):
         write_mart(reduced, mart_path, "overwrite")
         return
-    stored = read_mart(spark, mart_path)
-    keys = reduced.select(*[F.col(c).alias(f"_b_{c}") for c in KEY])
-
-    def same_key(rows: DataFrame) -> Column:
-        cond = None
-        for c in KEY:
-            term = rows[c].eqNullSafe(keys[f"_b_{c}"])
-            cond = term if cond is None else cond & term
-        return cond
-
-    # Partitions to rewrite: the batch's dates, plus every stored partition
-    # (the NULL one included) holding a row that a batch row replaces.
-    # One row per calendar day at most, so the list is broadcast.
-    matched = stored.join(keys, same_key(stored), "left_semi").select("reading_date")
-    dates = reduced.select("reading_date").unionByName(matched).distinct()
-    affected = stored.join(F.broadcast(dates),
-                           stored["reading_date"].eqNullSafe(dates["reading_date"]),
-                           "left_semi")
-    kept = affected.join(keys, same_key(affected), "left_anti")
-    staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
-    write_mart(kept.select(*MART_COLUMNS).unionByName(reduced.select(*MART_COLUMNS)),
-               staging, "overwrite")
-    (read_mart(spark, staging)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reading_date")
-     .parquet(mart_path))
+    keys, bounds = reduced.select(*[F.col(c).alias(f"_b_{c}") for c in KEY]), time_range(reduced)
+
+    def compare(how: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: rows.join(keys, [rows[c].eqNullSafe(keys[f"_b_{c}"]) for c in KEY], how)
+
+    _rewrite(spark, mart_path, lambda stored: compare("left_semi")(stored.where(within(bounds))),
+             compare("left_anti"), reduced)
+
+
+def backfill_days(spark: SparkSession, staged: DataFrame, mart_path: str, first: dt.date, last: dt.date,
+                  run_date) -> None:
+    """Replace the mart's readings of the days ``first`` to ``last`` by those of ``staged``.
+
+    A row's day is the UTC date of its ``last_updated``. All stored rows of these days go, also
+    those that no document reports any more. In their place come the staged readings of
+    these days, one per dedupe key, the earliest arrival. Other stored rows stay as they are. Running it again
+    gives the same mart.
+    """
+    def inside(rows: DataFrame) -> Column:
+        return F.coalesce(utc_date(rows["last_updated"]).between(F.lit(first), F.lit(last)), F.lit(False))
+
+    # A range of times, not of dates, lets Parquet skip files of other days.
+    bounds = tuple(int(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + more
+                   for d, more in ((first, 0), (last, 86_400_000_000 - 1)))
+    batch = mart_projection(staged.where(within(bounds)), run_date, ("sensor_id", *ARRIVAL))
+    new = dedupe_readings(batch, MART_COLUMNS)
+    if not mart_exists(spark, mart_path):
+        write_mart(new, mart_path, "overwrite")
+        return
+    _rewrite(spark, mart_path, lambda stored: stored.where(within(bounds)), lambda rows: rows.where(~inside(rows)), new)
 
 
 def latest_stored_values(mart: DataFrame) -> DataFrame:
@@ -369,7 +387,7 @@ def replay_daily_loads(spark: SparkSession, snapshots: DataFrame, stations: Data
     day = F.to_date("landed_at")
     staged = stage_readings(snapshots, stations, sensors, keep_arrival=True)
     projected = mart_projection(staged.withColumn("load_day", day), day,
-                                ("sensor_id", "load_day"))
+                                ("sensor_id", "load_day", *ARRIVAL))
     projected.write.mode("overwrite").partitionBy("load_day").parquet(by_day_path)
     laid_out = spark.read.parquet(by_day_path)
     write_rejects(null_key_rejects(laid_out), rejects_path)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolake.operators import mart, quality, reports
 from aerolake.operators.latest import latest_per_group
 from aerolake.operators.staging import STAGED_COLUMNS, explode_readings, stage_readings
+from aerolake.plans.materialize import materialize
 from aerolake.sources import landing
 
 # Arrival order of a reading inside the stream: landing time, name, position.
@@ -90,9 +91,10 @@ def start_mart_load(stream: DataFrame, stations: DataFrame, sensors: DataFrame,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         staged = stage_readings(batch, stations, sensors, keep_arrival=True)
-        mart.load_mart(spark, staged, mart_path, run_date, dedupe=True)
-        (mart.null_key_rejects(staged).select(*mart.REJECT_COLUMNS)
+        rows = materialize(mart.mart_projection(staged, run_date, ("sensor_id", *ARRIVAL)))
+        (mart.null_key_rejects(rows).select(*mart.REJECT_COLUMNS)
          .write.mode("overwrite").parquet(f"{rejects_path.rstrip('/')}/batch_id={batch_id}"))
+        mart.load_projected(spark, rows, mart_path, dedupe=True)
 
     return _start(stream.writeStream.foreachBatch(load), checkpoint, available_now)
 

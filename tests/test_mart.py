@@ -3,9 +3,11 @@
 import datetime as dt
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerolake.operators import mart
+from aerolake.sources import versions
 
 T0 = dt.datetime(2026, 3, 1, 5, 0)
 T1 = dt.datetime(2026, 3, 1, 6, 0)
@@ -129,11 +131,77 @@ def test_upsert_replaces_matching_keys_and_is_idempotent(spark, tmp_path):
         (3, 12, "SO2", 2.0, T1, "a", T0, 1),
     ])
     for _ in range(2):
-        mart.upsert_mart(spark, batch, path, RUN, staging_root=str(tmp_path / "staging"))
+        mart.upsert_mart(spark, batch, path, RUN)
     got = sorted((r.location_id, r.parameter, r.value) for r in mart.read_mart(spark, path).collect())
     assert got == [(1, "NO2", 8.0), (1, "O3", 1.0), (2, "CO", 1.0), (3, "SO2", 2.0)]
 
 
+def test_upsert_finds_stored_rows_whatever_their_reading_date(spark, tmp_path):
+    path = str(tmp_path / "mart")
+    wrong = stored_mart(spark, [(1, "NO2", 1.0, T0), (1, "NO2", 2.0, T0), (2, "CO", 3.0, T1), (2, "CO", 4.0, None)])
+    wrong = wrong.withColumn("reading_date", F.when(F.col("value") != 2, F.lit(dt.date(2020, 1, 1))))
+    mart.write_mart(wrong, path, "overwrite")
+    mart.upsert_mart(spark, staged(spark, [(1, 10, "NO2", 7.0, T0, "a", T0, 0)]), path, RUN)
+    got = sorted((r.value, str(r.reading_date)) for r in mart.read_mart(spark, path).collect())
+    assert got == [(3.0, "2020-01-01"), (4.0, "2020-01-01"), (7.0, "2026-03-01")]
+
+
+def test_equal_rejects_of_two_documents_are_both_kept(spark, tmp_path):
+    path, rejects = str(tmp_path / "mart"), str(tmp_path / "rejects")
+    for name in ("a", "b", "b"):
+        mart.load_mart(spark, staged(spark, [(None, 12, "CO", 2.0, T0, name, T0, 0)]), path, RUN, rejects_path=rejects)
+    assert sorted(r.snapshot_name for r in spark.read.parquet(rejects).collect()) == ["a", "b"]
+
+
+@pytest.mark.parametrize("write", ["load_mart", "upsert_mart", "backfill"])
+@pytest.mark.parametrize("stop_in", ["store", "publish"])
+def test_a_stopped_write_leaves_the_old_mart_and_can_be_repeated(spark, tmp_path, monkeypatch, write, stop_in):
+    """The write stops while it stores rows, after some files are there, or before it publishes them."""
+    day = T0.date()
+    batch = staged(spark, [(1, i, f"p{i}", float(i), T0 + dt.timedelta(hours=i), "a", T0, i) for i in range(30)])
+    old = stored_mart(spark, [(1, "p3", 99.0, T0 + dt.timedelta(hours=3)), (2, "CO", 1.0, T1 - dt.timedelta(days=9))])
+
+    def run(path):
+        if write == "backfill":
+            mart.backfill_days(spark, batch, path, day, day, RUN)
+        else:
+            getattr(mart, write)(spark, batch, path, RUN)
+
+    def rows(path):
+        return sorted(map(tuple, mart.read_mart(spark, path).collect()))
+    stopped, complete = str(tmp_path / "stopped"), str(tmp_path / "complete")
+    for path in (stopped, complete):
+        mart.write_mart(old, path, "overwrite")
+    before = rows(stopped)
+    store = versions.store
+
+    def stop(*args):
+        if stop_in == "store":
+            store(args[0].limit(5), *args[1:])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, stop_in, stop)
+        with pytest.raises(InterruptedError):
+            run(stopped)
+    assert rows(stopped) == before
+    run(stopped), run(complete)
+    assert rows(stopped) == rows(complete) != before
+    run(stopped)
+    assert rows(stopped) == rows(complete)
+
+
+def test_a_version_without_its_mark_of_completion_does_not_count(spark, tmp_path):
+    path = str(tmp_path / "mart")
+    mart.write_mart(stored_mart(spark, [(1, "NO2", 1.0, T0)]), path, "overwrite")
+    versions.publish(spark, path, [])
+    (tmp_path / "mart/versions/version=2/_SUCCESS").unlink()
+    assert mart.read_mart(spark, path).count() == 1
+    mart.write_mart(stored_mart(spark, [(1, "O3", 1.0, T0)]), path, "append")
+    assert versions.current_version(spark, path) == 3
+    assert mart.read_mart(spark, path).count() == 2 and mart.read_mart(spark, path, version=1).count() == 1
+
+
 def test_load_counts_add_up(spark):
     stored = stored_mart(spark, [(1, "NO2", 1.0, T0)])
     batch = staged(spark, [(1, 10, "NO2", 2.0, T0, "a", T0, 0), (1, 11, "O3", 2.0, T0, "a", T0, 1),
