@@ -41,13 +41,11 @@ def flatten_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged readings, also published as the view ``staged_readings``.
-
-    The view is defined over the raw table, so it follows every rebuild.
-    """
-    df = staged(spark, base_dir)
-    df.createOrReplaceTempView("staged_readings")
-    return spark.table("staged_readings")
+    """Staged readings, also defined as the view ``staged_readings``, which follows the stored tables."""
+    T.prepare_session(spark)
+    raw, stations, sensors = (f"parquet.`{base_dir.rstrip('/')}/{t}.parquet`" for t in ("snapshots", "stations", "sensors"))
+    staging.create_staging_view(spark, "staged_readings", raw, stations, sensors)
+    return staged(spark, base_dir)
 
 
 def enrich_readings(spark: SparkSession, base_dir: str) -> DataFrame:

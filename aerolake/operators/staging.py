@@ -8,10 +8,10 @@ and copies stay, as the mart load and the reports expect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.columns import parse_utc_instant
+from aerolake.functions.columns import UTC_INSTANT_FORMAT, parse_utc_instant
 from aerolake.plans.broadcast import small_side
 
 STAGED_COLUMNS = (
@@ -100,6 +100,23 @@ def stage_readings(snapshots: DataFrame, stations: DataFrame,
                   ("parameter", "unit")).select(*STAGED_COLUMNS, *extra)
 
 
+def create_staging_view(spark: SparkSession, name: str, raw: str, stations: str, sensors: str) -> None:
+    """Define the staged readings as a view over tables, given by name or as ``parquet.`path` ``.
+
+    The view keeps no data and no file list: a query after a rebuild of the raw table
+    returns the new rows.
+    """
+    spark.sql(f"""CREATE OR REPLACE VIEW {name} AS
+        SELECT r.locationsId AS location_id, st.location_name, st.city, st.country,
+               r.coordinates.latitude AS latitude, r.coordinates.longitude AS longitude,
+               r.sensorsId AS sensor_id, se.parameter, r.value AS value, se.unit,
+               try_to_timestamp(r.datetime.utc, "{UTC_INSTANT_FORMAT}") AS last_updated,
+               snapshot_name, landed_at, position
+        FROM (SELECT snapshot_name, landed_at, posexplode(results) AS (position, r) FROM {raw}) AS readings
+        LEFT JOIN {sensors} AS se ON se.sensor_id = r.sensorsId
+        LEFT JOIN {stations} AS st ON st.location_id = r.locationsId""")
+
+
 def enrich_readings(snapshots: DataFrame, stations: DataFrame,
                     sensors: DataFrame) -> DataFrame:
     """Flat readings with station names, parameter, display label and unit."""

@@ -18,6 +18,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, Stru
 
 from aerolake.functions.columns import (city_slug, latest_request_path, parse_utc_instant,
                                         snapshot_file_name)
+from aerolake.sources import versions
 
 META_TYPE = StructType([
     StructField("name", StringType()),
@@ -186,10 +187,18 @@ def document_line(snapshot_name: Column, landed_at: Column, body: Column) -> Col
 
 
 def land_documents(docs: DataFrame, landing_path: str) -> None:
-    """Append reply documents to the landing zone as JSON lines by fetch date."""
-    (docs.select(document_line(F.col("snapshot_name"), F.col("landed_at"), F.col("body"))
-                 .alias("value"), "fetch_date")
-     .write.mode("append").partitionBy("fetch_date").text(landing_path))
+    """Add reply documents to the landing zone as JSON lines by fetch date.
+
+    Lines that lie there already are not added again, so a run can be repeated. Only
+    the dates of ``docs`` are compared.
+    """
+    spark = docs.sparkSession
+    lines = docs.select(document_line(F.col("snapshot_name"), F.col("landed_at"), F.col("body")).alias("value"), "fetch_date")
+    if versions.path_exists(spark, landing_path):
+        dates = [r.fetch_date for r in docs.select("fetch_date").distinct().collect()]  # one per day
+        landed = spark.read.schema("value string, fetch_date date").text(landing_path)
+        lines = lines.exceptAll(landed.where(F.col("fetch_date").isin(dates)))
+    lines.write.mode("append").partitionBy("fetch_date").text(landing_path)
 
 
 def land_snapshots(snapshots: DataFrame, landing_path: str) -> None:
@@ -331,15 +340,14 @@ def build_raw_table(spark: SparkSession, landing_path: str, table_path: str,
                     view_name: str | None = "raw_snapshots") -> DataFrame:
     """Full refresh of the raw table from every landed document.
 
-    The table is overwritten on each run; the returned DataFrame reads the
-    new table. With ``view_name`` a temporary view of that name follows it.
+    Each run replaces the whole table in one step; the returned DataFrame reads
+    the new rows. With ``view_name``, that view shows them as well, and so do views over it.
     """
     docs = scan_landing_zone(spark, landing_path).select(*SNAPSHOT_SCHEMA.fieldNames())
-    docs.write.mode("overwrite").parquet(table_path)
-    raw = spark.read.parquet(table_path)
+    versions.replace_table(docs, table_path)
     if view_name:
-        raw.createOrReplaceTempView(view_name)
-    return raw
+        versions.create_view(spark, table_path, view_name)
+    return versions.read_version(spark, table_path, SNAPSHOT_SCHEMA)
 
 
 def ingest(spark: SparkSession, lookups: DataFrame, responses: DataFrame, landing_path: str,

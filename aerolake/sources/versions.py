@@ -93,6 +93,16 @@ def publish(spark: SparkSession, path: str, folders: Iterable[str]) -> int:
     return version
 
 
+def create_view(spark: SparkSession, path: str, name: str) -> None:
+    """Point the view ``name`` to the current version of a table without partitions.
+
+    The catalog changes a view in one step, and views over it follow at their next query,
+    new columns included.
+    """
+    files = " UNION ALL ".join(f"SELECT * FROM parquet.`{path.rstrip('/')}/data/{f}`" for f in folders_of(spark, path))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {files}")
+
+
 def replace_table(df: DataFrame, path: str, partition: str | None = None) -> int:
     """Make ``df`` the whole content of the table."""
     return publish(df.sparkSession, path, store(df, path, partition))
