@@ -173,11 +173,12 @@ def _meetings(sketches: DataFrame, percent: int) -> DataFrame:
         F.any_value("prefix").alias("prefix"), (F.min("digest") != F.max("digest")).alias("differ"))
     tokens = groups.select("grp", "size", F.posexplode("prefix").alias("pos", "gram"), F.expr(
         f"differ and {_may_overlap(percent, 'size', '1', 'size', '1')}").alias("differ"))
-    shared = (tokens.groupBy("gram")
-              .agg(F.count("*").alias("groups"), F.min(F.struct("pos", "size", "grp")).alias("c"),
-                   F.max(F.expr("differ and pos = 0")).alias("within"))
-              .where("groups > 1 or within").select("gram", "c"))
-    return tokens.join(shared, "gram").select(
+    # Most n-grams stand in one group only. Narrow rows find the others first.
+    shared = (tokens.groupBy("gram").agg(F.count("*").alias("groups"), F.max(F.expr("differ and pos = 0")).alias("within"))
+              .where("groups > 1 or within").select("gram"))
+    met = materialize(tokens.drop("differ").join(shared, "gram"))
+    centers = met.groupBy("gram").agg(F.min(F.struct("pos", "size", "grp")).alias("c"))
+    return met.join(centers, "gram").select(
         "gram", "grp", "size", "pos", F.col("c.grp").alias("center"),
         F.expr(_may_overlap(percent, "size", "pos", "c.size", "c.pos")).alias("near"))
 
@@ -217,25 +218,24 @@ def _remaining_pairs(members: DataFrame, meetings: DataFrame, joined: DataFrame,
 def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int, common) -> DataFrame:
     """``pairs`` (``a``, ``b``) with ``alike``: whether their whole sets overlap enough."""
     pairs = materialize(pairs)
-    # Few documents are compared. While their ids are few enough to send to all
-    # tasks, the texts stay where they are; else both sides are shuffled.
-    wanted = small_side(materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()),
-                        MAX_SENT_IDS)
 
-    def sets(batches):
-        for batch in words.small_batches(batches):
-            found = list(_sets(batch.column(1), n, common.value))
-            tally = [np.bincount((s & np.uint64(_TALLY - 1)).astype(np.int64), minlength=_TALLY) for s in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.astype(np.int64) for s in found], pa.list_(pa.int64())),
-                 pa.array(tally, pa.list_(pa.int32()))], names=["id", "grams", "tally"])
-
-    sets_of = materialize(docs.join(wanted, "doc_id", "left_semi").mapInArrow(
-        sets, "id long, grams array<long>, tally array<int>"))
-
-    def with_both(pairs, column):
+    def of_documents(pairs, column, kind, numbers):
+        """Numbers of the sets of all documents in ``pairs``. While their ids are few enough to
+        send to all tasks, the texts stay where they are; else both sides are shuffled."""
+        def run(batches):
+            for batch in words.small_batches(batches):
+                found = list(_sets(batch.column(1), n, common.value))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([len(s) for s in found], pa.int64()),
+                     pa.array([numbers(s) for s in found], kind)], names=["id", "size", column])
+
+        ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        return materialize(docs.join(small_side(ids, MAX_SENT_IDS), "doc_id", "left_semi").mapInArrow(
+            run, f"id long, size long, {column} array<{'int' if kind.value_type == pa.int32() else 'long'}>"))
+
+    def with_both(pairs, numbers, column):
         for end in "ab":
-            pairs = pairs.join(sets_of.select(F.col("id").alias(end), F.size("grams").alias(f"size_{end}"),
+            pairs = pairs.join(numbers.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}"),
                                               F.col(column).alias(f"of_{end}")), end)
         return pairs
 
@@ -243,9 +243,13 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int, common) -
         return F.max(F.expr(f"100 * {shared} >= {percent} * (size_a + size_b - {shared})"))
 
     # Two sets share no more than the smaller of their tallies, value by value. This rules
-    # most pairs out before whole sets are moved.
+    # most pairs out, and only the sets of the others are ever moved.
+    tallies = of_documents(pairs, "tally", pa.list_(pa.int32()), lambda s: np.bincount(
+        (s & np.uint64(_TALLY - 1)).astype(np.int64), minlength=_TALLY))
     most = "aggregate(zip_with(of_a, of_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
-    bounded = materialize(with_both(pairs, "tally").groupBy("a", "b").agg(alike(most).alias("alike")))
-    exact = (with_both(bounded.where("alike").select("a", "b"), "grams")
-             .withColumn("shared", F.size(F.array_intersect("of_a", "of_b"))).groupBy("a", "b").agg(alike("shared").alias("alike")))
+    bounded = materialize(with_both(pairs, tallies, "tally").groupBy("a", "b").agg(alike(most).alias("alike")))
+    left = bounded.where("alike").select("a", "b")
+    grams = of_documents(left, "grams", pa.list_(pa.int64()), lambda s: s.astype(np.int64))
+    exact = (with_both(left, grams, "grams").withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
+             .groupBy("a", "b").agg(alike("shared").alias("alike")))
     return materialize(exact.unionByName(bounded.where("not alike")))
