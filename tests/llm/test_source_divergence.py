@@ -4,8 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
+import xxhash
 
 from aerolake.llm import source_divergence as sd
 
@@ -51,8 +52,8 @@ def rows_of(seed):
                                (902, "z", "it", None, None, None)]
 
 
-# A digest of one or two bits makes nearly all terms collide.
-@pytest.mark.parametrize("digest", [F.xxhash64, lambda term: F.xxhash64(term) % 3])
+# Three digests for all terms make nearly all of them collide.
+@pytest.mark.parametrize("digest", [xxhash.xxh64_intdigest, lambda term: xxhash.xxh64_intdigest(term) % 3])
 @pytest.mark.parametrize("least_docs, top", [(12, 4), (1, 50)])
 def test_matches_a_plain_count(spark, digest, least_docs, top):
     rows = rows_of(least_docs)
@@ -63,14 +64,14 @@ def test_matches_a_plain_count(spark, digest, least_docs, top):
 def test_parts_blocks_and_handed_on_counts_add_up(spark, monkeypatch):
     rows = rows_of(3)
     whole = expected(rows, 5, 10)
-    for name, value in (("_COMPARED", 7), ("_HELD", 3), ("_BLOCK", 5)):
+    for name, value in (("_COMPARED", 7), ("_HELD", 3), ("_BLOCK", 5), ("MAX_SENT_DIGESTS", 9)):
         monkeypatch.setattr(sd, name, value)
-    counts = list(sd._count_terms(iter(
-        spark.createDataFrame(rows, SCHEMA).fillna("").select("lang", "source", "text").toArrow().to_batches())))
+    texts = spark.createDataFrame(rows, SCHEMA).fillna("").select("lang", "source", "text").toArrow().to_batches(50)
     times = Counter()
-    for b in counts:
+    for b in sd._count_terms(iter(texts), 5, xxhash.xxh64_intdigest):
         for r in b.to_pylist():
-            times[r["term"]] += r["times"]
+            counts = np.frombuffer(r["counts"], np.uint32)[::2].tolist()
+            times.update(dict(zip(r["terms"].decode().split("\n"), counts, strict=True)))
     assert times == Counter(t for r in rows for t in re.findall(
         r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or "")))
     got = sd.source_divergence(spark.createDataFrame(rows, SCHEMA), 5, 10)
