@@ -205,6 +205,14 @@ def load_summary(spark: SparkSession, base_dir: str, run_date=NEXT_LOAD_DATE) ->
     return mart.load_counts(staged(spark, base_dir), T.mart_readings(spark, base_dir), run_date)
 
 
+def repair_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repair a copy of the stored mart: no repeated readings, right reading dates."""
+    area = work_area(spark, "repair_mart")
+    path = seeded_mart(spark, base_dir, area)
+    mart.repair_mart(spark, path, f"{area}/removed")
+    return mart.read_mart(spark, path)
+
+
 def reconcile_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.reconcile(T.snapshots(spark, base_dir), T.sensors(spark, base_dir), T.mart_readings(spark, base_dir))
 

@@ -20,7 +20,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import utc_date
@@ -202,6 +202,12 @@ def write_mart(df: DataFrame, path: str, mode: str) -> None:
     versions.publish(spark, path, before + _store_rows(df, path))
 
 
+def _place(folder: str) -> tuple[str, dt.date | None]:
+    """Write and reading date of the rows in a data folder."""
+    load, day = (part.split("=", 1)[1] for part in folder.split("/"))
+    return load, None if day.startswith("__HIVE") else dt.date.fromisoformat(day)
+
+
 def _rewrite(spark: SparkSession, path: str, touched: Callable[[DataFrame], DataFrame],
              kept: Callable[[DataFrame], DataFrame], new: DataFrame) -> None:
     """Replace stored rows by ``new``, rewriting only the data folders that hold such rows.
@@ -215,11 +221,7 @@ def _rewrite(spark: SparkSession, path: str, touched: Callable[[DataFrame], Data
     places = {(r[versions.LOAD], r.reading_date)
               for r in touched(stored).select(versions.LOAD, "reading_date").distinct().collect()}
 
-    def place(folder: str) -> tuple[str, dt.date | None]:
-        load, day = (part.split("=", 1)[1] for part in folder.split("/"))
-        return load, None if day.startswith("__HIVE") else dt.date.fromisoformat(day)
-
-    affected = [f for f in before if place(f) in places]
+    affected = [f for f in before if _place(f) in places]
     rest = kept(versions.read_folders(spark, path, affected, MART_SCHEMA))
     rows = rest.select(*MART_COLUMNS).unionByName(new.select(*MART_COLUMNS))
     versions.publish(spark, path, [f for f in before if f not in set(affected)] + _store_rows(rows, path))
@@ -348,6 +350,33 @@ def backfill_days(spark: SparkSession, staged: DataFrame, mart_path: str, first:
     _rewrite(spark, mart_path, lambda stored: stored.where(within(bounds)), lambda rows: rows.where(~inside(rows)), new)
 
 
+def repair_mart(spark: SparkSession, mart_path: str, removed_path: str) -> None:
+    """Remove readings that earlier loads stored repeatedly, and correct wrong reading dates.
+
+    Of rows with the same complete key the one with the earliest run date stays, since loads never
+    replace a stored reading. Rows with a NULL in the key all stay, as their sensors can't be told
+    apart. The removed rows go to ``removed_path``, a new folder, as they were stored. Only data folders that hold a
+    removed row or a wrong date are rewritten, and the mart changes in one step. Repairing again changes nothing.
+    """
+    before = versions.folders_of(spark, mart_path)
+    # All columns take part in the order, so that the same row stays however often this is computed.
+    copies = Window.partitionBy(*KEY).orderBy("run_date", *MART_COLUMNS[1:], versions.LOAD)
+    complete = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit("x")) for c in KEY]) == ""
+    judged = (versions.read_folders(spark, mart_path, before, MART_SCHEMA)
+              .withColumn("extra", complete & (F.row_number().over(copies) > 1))
+              .withColumn("right_date", utc_date("last_updated")))
+    faulty = F.col("extra") | ~F.col("reading_date").eqNullSafe(F.col("right_date"))
+    # One row for each data folder at most.
+    places = materialize(judged.where(faulty).select(versions.LOAD, "reading_date").distinct())
+    judged.where("extra").select(*MART_COLUMNS).write.parquet(removed_path)
+    here = judged.join(F.broadcast(places.select(F.col(versions.LOAD).alias("l"), F.col("reading_date").alias("d"))),
+                       (F.col(versions.LOAD) == F.col("l")) & F.col("reading_date").eqNullSafe(F.col("d")), "left_semi")
+    repaired = here.where(~F.col("extra")).withColumn("reading_date", F.col("right_date"))
+    affected = {(r[versions.LOAD], r.reading_date) for r in places.collect()}
+    if affected:
+        versions.publish(spark, mart_path, [f for f in before if _place(f) not in affected] + _store_rows(repaired, mart_path))
+
+
 def latest_stored_values(mart: DataFrame) -> DataFrame:
     """Latest stored value of each parameter at each station.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Columns the staging model declares NOT NULL, in declaration order.
@@ -105,26 +105,28 @@ def declared_suite(staged: DataFrame) -> DataFrame:
     Uniqueness counts repeated station ids; not-null counts NULL rows; the
     accepted-values checks count distinct bad values. The range check on the
     text parameter column is a type error and reports status 'error'.
+
+    The readings are scanned once. They shrink to one row per station, country and
+    parameter, which holds all that the checks ask for.
     """
-    row_level = staged.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in NOT_NULL_COLUMNS])
-    row_level = row_level.unpivot([], [f"not_null_{c}" for c in NOT_NULL_COLUMNS],
-                                  "check_name", "failures")
-    unique = repeated_values(staged, ["location_id"]).agg(F.count(F.lit(1)).alias("failures")) \
-        .select(F.lit("unique_location_id").alias("check_name"), "failures")
-    country = rejected_values(staged, "country", ACCEPTED_COUNTRIES) \
-        .agg(F.count(F.lit(1)).alias("failures")) \
-        .select(F.lit("accepted_values_country").alias("check_name"), "failures")
-    parameter = rejected_values(staged, "parameter", ACCEPTED_PARAMETERS) \
-        .agg(F.count(F.lit(1)).alias("failures")) \
-        .select(F.lit("accepted_values_parameter").alias("check_name"), "failures")
+    nulls = [f"not_null_{c}" for c in NOT_NULL_COLUMNS]
+    kinds = (staged.groupBy("location_id", "country", "parameter")
+             .agg(F.count("*").alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in NOT_NULL_COLUMNS])
+             .withColumn("of_station", F.sum("n").over(Window.partitionBy("location_id"))))
+
+    def distinct_bad(col: str, is_bad: Column) -> Column:
+        return F.count_distinct(F.when(is_bad, F.col(col)))
+    counts = kinds.agg(
+        distinct_bad("location_id", F.col("of_station") > 1).alias("unique_location_id"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in nulls],
+        distinct_bad("country", ~F.col("country").isin(*ACCEPTED_COUNTRIES)).alias("accepted_values_country"),
+        distinct_bad("parameter", ~F.col("parameter").isin(*ACCEPTED_PARAMETERS)).alias("accepted_values_parameter"))
+    results = counts.unpivot([], counts.columns, "check_name", "failures")
     between = range_check_on_text(staged).select("check_name", "failures")
     column = F.regexp_extract("check_name", r"^(unique|not_null|accepted_values|between)_(.+)$", 2)
-    return (unique.unionByName(row_level).unionByName(country).unionByName(parameter)
-            .unionByName(between)
-            .select("check_name", column.alias("column_name"),
-                    F.col("failures").cast("long").alias("failures"),
-                    _status(F.col("failures")).alias("status")))
+    return results.unionByName(between).select(
+        "check_name", column.alias("column_name"), F.col("failures").cast("long").alias("failures"),
+        _status(F.col("failures")).alias("status"))
 
 
 def corrected_suite(readings: DataFrame) -> DataFrame:

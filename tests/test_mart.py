@@ -202,6 +202,25 @@ def test_a_version_without_its_mark_of_completion_does_not_count(spark, tmp_path
     assert mart.read_mart(spark, path).count() == 2 and mart.read_mart(spark, path, version=1).count() == 1
 
 
+def test_repair_keeps_the_first_of_each_key_and_corrects_dates(spark, tmp_path):
+    path = str(tmp_path / "mart")
+    rows = stored_mart(spark, [(1, "NO2", 1.0, T0), (1, "NO2", 2.0, T0), (1, "NO2", 2.0, T0), (1, None, 3.0, T0),
+                               (1, None, 3.0, T0), (2, "CO", 4.0, T1), (2, "CO", 5.0, None), (3, "CO", 6.0, T1)])
+    rows = (rows.withColumn("run_date", F.when(F.col("value") == 2, F.lit(dt.date(2026, 5, 1))).otherwise(F.col("run_date")))
+            .withColumn("reading_date", F.when(F.col("value").isin(4, 5), F.lit(dt.date(2020, 1, 1))).otherwise(F.col("reading_date"))))
+    mart.write_mart(rows.where("value != 6"), path, "overwrite")
+    mart.write_mart(rows.where("value = 6"), path, "append")
+    untouched = set(versions.folders_of(spark, path))
+    for run in range(2):
+        mart.repair_mart(spark, path, str(tmp_path / f"removed{run}"))
+        got = sorted((r.value, str(r.reading_date)) for r in mart.read_mart(spark, path).collect())
+        assert got == [(2.0, "2026-03-01"), (3.0, "2026-03-01"), (3.0, "2026-03-01"), (4.0, "2026-03-01"), (5.0, "None"),
+                       (6.0, "2026-03-01")]
+    removed = [sorted(r.value for r in spark.read.parquet(str(tmp_path / f"removed{run}")).collect()) for run in range(2)]
+    assert removed == [[1.0, 2.0], []]
+    assert versions.current_version(spark, path) == 3 and untouched & set(versions.folders_of(spark, path))
+
+
 def test_load_counts_add_up(spark):
     stored = stored_mart(spark, [(1, "NO2", 1.0, T0)])
     batch = staged(spark, [(1, 10, "NO2", 2.0, T0, "a", T0, 0), (1, 11, "O3", 2.0, T0, "a", T0, 1),
