@@ -22,8 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolake.operators import mart, quality, reports
 from aerolake.operators.latest import latest_per_group
 from aerolake.operators.staging import STAGED_COLUMNS, explode_readings, stage_readings
+from aerolake.plans.broadcast import small_side
 from aerolake.plans.materialize import materialize
-from aerolake.sources import landing
+from aerolake.sources import landing, versions
 
 # Arrival order of a reading inside the stream: landing time, name, position.
 ARRIVAL = ("landed_at", "snapshot_name", "position")
@@ -109,19 +110,41 @@ def latest_state(stream: DataFrame) -> DataFrame:
                             ["location_id", "last_updated", "value"])
 
 
+LATEST_SCHEMA = ("sensors_id long, locations_id long, pollutant string, datetime_utc timestamp, value double, "
+                 "batch_id long")
+# Data folders of the latest values before they are merged into one.
+MAX_LATEST_FOLDERS = 100
+
+
+def read_latest_values(spark: SparkSession, path: str) -> DataFrame:
+    """The latest value of every sensor: what the last micro-batch that changed it wrote."""
+    columns = [c.split()[0] for c in LATEST_SCHEMA.split(", ")][:-1]
+    return (versions.read_version(spark, path, LATEST_SCHEMA).groupBy("sensors_id")
+            .agg(F.max_by(F.struct(*columns[1:]), "batch_id").alias("r")).select("sensors_id", "r.*"))
+
+
 def start_latest_values(stream: DataFrame, sensors: DataFrame, output_path: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the latest reading per sensor; after each micro-batch the
-    complete result, labelled, replaces the output table."""
-    labels = sensors.select("sensor_id", "pollutant")
-
-    def publish(latest: DataFrame, batch_id: int) -> None:
-        (latest.join(F.broadcast(labels), "sensor_id", "left")
-         .select(F.col("sensor_id").alias("sensors_id"), F.col("location_id").alias("locations_id"),
-                 "pollutant", F.col("last_updated").alias("datetime_utc"), "value")
-         .write.mode("overwrite").parquet(output_path))
+    """Maintain the latest reading per sensor, labelled.
 
-    writer = latest_state(stream).writeStream.outputMode("complete").foreachBatch(publish)
+    A micro-batch writes only the sensors that it changed, as a new version of the
+    output table, so readers (see :func:`read_latest_values`) find a complete table at any time. After many
+    batches all rows are merged into one folder. A replayed batch writes the same values again.
+    """
+    spark, labels = stream.sparkSession, small_side(sensors.select("sensor_id", "pollutant"))
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        rows = (changed.join(labels, "sensor_id", "left")
+                .select(F.col("sensor_id").alias("sensors_id"), F.col("location_id").alias("locations_id"),
+                        "pollutant", F.col("last_updated").alias("datetime_utc"), "value",
+                        F.lit(batch_id).cast("long").alias("batch_id")))
+        folders = versions.folders_of(spark, output_path) + versions.store(rows, output_path)
+        versions.publish(spark, output_path, folders)
+        if len(folders) > MAX_LATEST_FOLDERS:
+            merged = read_latest_values(spark, output_path).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            versions.replace_table(merged, output_path)
+
+    writer = latest_state(stream).writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
 
 
