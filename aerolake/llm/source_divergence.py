@@ -155,9 +155,13 @@ def _stored_terms(counted: DataFrame, wanted: DataFrame, digest: Callable[[bytes
             held = set()
             for batch in batches:
                 for lang, source, terms, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                    own = sent.value.get(lang)
+                    if own is None:
+                        continue
                     terms = terms.split(b"\n")
                     digests = _digests(terms, digest).view(np.int64)
-                    at = np.flatnonzero(np.isin(digests, sent.value.get(lang, ()))).tolist()
+                    near = own[np.minimum(np.searchsorted(own, digests), len(own) - 1)]
+                    at = np.flatnonzero(near == digests).tolist()
                     if by_source:
                         counts = np.frombuffer(counts, np.uint32).reshape(-1, 2)
                         yield batch_of([(lang, int(digests[i]), terms[i], source, *counts[i].tolist()) for i in at])
@@ -173,7 +177,8 @@ def _stored_terms(counted: DataFrame, wanted: DataFrame, digest: Callable[[bytes
     for i in range(blocks):
         own = F.col("bucket") % blocks == i
         digests = wanted.where(own).select("lang", "digest").toPandas()
-        sent = counted.sparkSession.sparkContext.broadcast({k: v.to_numpy() for k, v in digests.groupby("lang")["digest"]})
+        sent = counted.sparkSession.sparkContext.broadcast(
+            {lang: np.sort(own.to_numpy()) for lang, own in digests.groupby("lang")["digest"]})
         found.append(counted.where(own).select("lang", "source", "terms", "counts").mapInArrow(
             find(sent), "lang string, digest long, term string, source string, times long, docs long"))
     return functools.reduce(DataFrame.unionByName, found)
