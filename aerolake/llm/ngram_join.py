@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm import words
@@ -40,6 +40,8 @@ MAX_COMMON = 500_000
 _REPEATED = 3
 # Values by which the n-grams of a set are tallied, a power of two.
 _TALLY = 256
+# Stands for no n-gram; n-grams are not negative.
+_NO_GRAM = -1
 # Ids of 8 bytes each that are sent to all tasks at most.
 MAX_SENT_IDS = 2_000_000
 
@@ -196,21 +198,29 @@ def _first_pairs(members: DataFrame, meetings: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(members: DataFrame, meetings: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members in different components that size and position allow."""
+    """Pairs of members in different components that size and position allow.
+
+    Texts with a common passage meet in many n-grams. They are paired in the first of
+    each run of open meetings that both go through one after the other: if size and
+    position rule a pair out there, they do so in the later ones."""
     nodes = (members.join(joined, members.node == joined.id, "left")
              .select("node", "grp", F.coalesce("component", "node").alias("comp")))
     held = materialize(meetings.drop("center", "near").join(nodes, "grp"))
     # What one component has of a meeting is compared by its distinct sizes and positions.
     open_ = held.groupBy("gram").agg(F.min("comp").alias("lo"), F.max("comp").alias("hi")).where("lo < hi")
-    kinds = (held.join(open_, "gram", "left_semi").select("gram", "comp", "size", "pos").distinct())
-    x, y = (kinds.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("comp", "size", "pos"))) for s in "xy")
+    held = materialize(held.join(open_, "gram", "left_semi").withColumn(
+        "before", F.lag("gram", 1, _NO_GRAM).over(Window.partitionBy("node").orderBy("pos"))))
+    kind = "comp", "size", "pos", "before"
+    kinds = held.select("gram", *kind).distinct()
+    x, y = (kinds.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in kind)) for s in "xy")
     possible = x.join(y, "gram").where(
-        "comp_x < comp_y and " + _may_overlap(percent, "size_x", "pos_x", "size_y", "pos_y"))
+        f"comp_x < comp_y and (before_x != before_y or before_x = {_NO_GRAM}) and "
+        + _may_overlap(percent, "size_x", "pos_x", "size_y", "pos_y"))
     for s in "xy":
         possible = possible.join(
             held.select("gram", F.col("node").alias(f"node_{s}"),
-                        *(F.col(c).alias(f"{c}_{s}") for c in ("comp", "size", "pos"))),
-            ["gram", f"comp_{s}", f"size_{s}", f"pos_{s}"])
+                        *(F.col(c).alias(f"{c}_{s}") for c in kind)),
+            ["gram", *(f"{c}_{s}" for c in kind)])
     return possible.select(F.least("node_x", "node_y").alias("a"),
                            F.greatest("node_x", "node_y").alias("b")).distinct()
 
