@@ -3,8 +3,8 @@
 Byte-pair tokenizers work on each word by itself. A text is therefore cut
 before single spaces, where no word of the tokenizer can run across, and
 every distinct piece is encoded by the ``tokenizers`` library only once per
-worker. The ids are those of encoding the whole text, at a fraction of the
-cost, because a corpus repeats its words.
+worker, all new pieces of a batch together. The ids are those of encoding the
+whole text, at a fraction of the cost, because a corpus repeats its words.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from itertools import chain
 
 import numpy as np
 
@@ -21,6 +22,9 @@ MAX_PIECES = 300_000
 # Marks that may close a word. None of them can join the word's own tokens.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
+# Characters of new pieces that are encoded in one call.
+_CALL_CHARS = 200_000
+
 # A space followed by white space or by the end belongs to the run before it.
 _RUN = re.compile("[ ](?:[\\s᠎]|\\Z)")
 _CUT = re.compile("[ ](?=[^\\s᠎])")
@@ -46,7 +50,8 @@ class _Known(dict):
 class TextEncoder:
     """Token ids, and where asked character spans, of whole texts.
 
-    Strings of special tokens inside a text are encoded as ordinary text.
+    A text that holds the string of a special token is encoded as a whole, and
+    the string becomes that token, as the library does by default.
     The white space in front of a word is part of its piece where the
     tokenizer encodes it, and left out where the tokenizer drops it.
     """
@@ -54,8 +59,10 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str, spans: bool = False, max_pieces: int = MAX_PIECES):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        parts = json.loads(tokenizer_json)
+        self.special = [t["content"] for t in parts.get("added_tokens") or []]
+        # What runs after the model would only add tokens or trim the spans of white space.
+        self.tokenizer = Tokenizer.from_str(json.dumps(parts | {"post_processor": None}))
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         self.lead = "" if drops_white_space(tokenizer_json) else " "
         self.spans = spans
@@ -63,9 +70,10 @@ class TextEncoder:
         self._start_anew()
 
     def _start_anew(self) -> None:
-        self.marks = _Known(self._ids)
-        self.whole = _Known(lambda piece: self._learn("", piece))
-        self.after_space = _Known(lambda piece: self._learn(self.lead, piece))
+        self.after_space = _Known(self._new_piece)
+        self.whole = _Known(self._learn_alone) if self.lead else self.after_space
+        self.new, self.new_codes = [], []  # pieces met in this batch, not encoded yet
+        self.words, self.marks = _Known(self._word), _Known(self._ids)
         self.ids = array("I")
         self.first, self.last = array("I"), array("I")  # character spans inside a piece
         self.begin, self.count, self.chars = array("q"), array("q"), array("q")
@@ -94,48 +102,89 @@ class TextEncoder:
         if len(chars):
             self.chars.frombytes(chars[keep].tobytes())
 
-    def _learn(self, lead: str, piece: str) -> int:
-        """Code of a piece not met before."""
+    def _code(self, chars: int) -> int:
+        self.begin.append(0)
+        self.count.append(0)
         if self.spans:
-            e = self.tokenizer.encode(lead + piece, add_special_tokens=False)
-            ids = e.ids
-            self.chars.append(len(lead) + len(piece))
-            for a, b in e.offsets:
-                self.first.append(a)
-                self.last.append(b)
-        else:
-            word = piece.rstrip(_MARKS)
-            if not self._one_unit(word):
-                ids = self._ids(lead + piece)
-            elif len(word) == len(piece):
-                ids = self._word(lead, word)
-            else:
-                known = (self.after_space if lead else self.whole)[word]
-                ids = self.ids[self.begin[known]:self.begin[known] + self.count[known]]
-                ids.extend(self.marks[piece[len(word):]])
-        self.begin.append(len(self.ids))
-        self.count.append(len(ids))
-        self.ids.extend(ids)
+            self.chars.append(chars)
         return len(self.begin) - 1
 
-    def _ids(self, text: str) -> tuple[int, ...]:
-        return tuple(self.tokenizer.encode(text, add_special_tokens=False).ids)
+    def _new_piece(self, piece: str) -> int:
+        """Code of a piece not met before, which stands after a space."""
+        self.new.append(piece)
+        self.new_codes.append(self._code(len(self.lead) + len(piece)))
+        return self.new_codes[-1]
 
-    def _one_unit(self, word: str) -> bool:
-        """Whether the tokenizer takes a word as one unit: it has letters only, also when normalised."""
-        return word.isalpha() and (self.normalizer is None or self.normalizer.normalize_str(word).isalpha())
+    def _learn_alone(self, piece: str) -> int:
+        """Code of a piece not met before, with nothing in front of it."""
+        code = self._code(len(piece))
+        self._learn(piece, np.array([code]), np.zeros(1, np.int64))
+        return code
 
-    def _word(self, lead: str, word: str) -> list[int]:
-        """Ids of a word that is one unit, straight from the tokenizer's model: its split
-        pattern need not run."""
-        if self.normalizer is not None:
-            word = self.normalizer.normalize_str(word)
+    def _learn_new(self) -> None:
+        """Encode the new pieces, many in one call, with a space before each."""
+        if not self.spans:
+            self._learn_words()
+        width = np.fromiter(map(len, self.new), np.int64, len(self.new)) + 1
+        ends, codes, at = np.cumsum(width), np.array(self.new_codes, np.int64), 0
+        while at < len(codes):
+            before = int(ends[at] - width[at])
+            to = max(at + 1, int(np.searchsorted(ends, before + _CALL_CHARS)))
+            self._learn(self.lead + " ".join(self.new[at:to]), codes[at:to], ends[at:to] - width[at:to] - before)
+            at = to
+        self.new, self.new_codes = [], []
+
+    def _learn_words(self) -> None:
+        """Encode those new pieces that are one word and marks after it; leave the others.
+
+        The tokenizer takes a word as one unit if it has letters only, also when normalised."""
+        words = [piece.rstrip(_MARKS) for piece in self.new]
+        plain = [word for word in words if word.isalpha()]
+        if self.normalizer is not None and plain:
+            plain = self.normalizer.normalize_str(" ".join(plain)).split(" ")
+        plain, ids, begin, count, codes, left = iter(plain), self.ids, [], [], [], []
+        for piece, word, code in zip(self.new, words, self.new_codes):
+            if word.isalpha() and (normal := next(plain)).isalpha():
+                at = len(ids)
+                ids.extend(self.words[normal])
+                if len(word) < len(piece):
+                    ids.extend(self.marks[piece[len(word):]])
+                codes.append(code)
+                begin.append(at)
+                count.append(len(ids) - at)
+            else:
+                left.append((piece, code))
+        if codes:
+            np.frombuffer(self.begin, np.int64)[codes] = begin
+            np.frombuffer(self.count, np.int64)[codes] = count
+        self.new, self.new_codes = [piece for piece, _ in left], [code for _, code in left]
+
+    def _word(self, word: str) -> array:
+        """Ids of a normalised word, straight from the tokenizer's model: its split pattern need not run."""
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return [t.id for t in self.model.tokenize(_BYTE_LETTERS[32] + word if lead else word)]
+        return array("I", [t.id for t in self.model.tokenize(_BYTE_LETTERS[32] + word if self.lead else word)])
+
+    def _ids(self, text: str) -> array:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _learn(self, text: str, codes: np.ndarray, starts: np.ndarray) -> None:
+        """Store the ids of the pieces that begin at ``starts`` in ``text``."""
+        e = self.tokenizer.encode(text, add_special_tokens=False)
+        spans = np.fromiter(chain.from_iterable(e.offsets), np.int64, 2 * len(e)).reshape(-1, 2)
+        piece = np.searchsorted(starts, spans[:, 0], side="right") - 1
+        counts = np.bincount(piece, minlength=len(codes))
+        np.frombuffer(self.begin, np.int64)[codes] = len(self.ids) + np.cumsum(counts) - counts
+        np.frombuffer(self.count, np.int64)[codes] = counts
+        self.ids.frombytes(np.array(e.ids, np.uint32).tobytes())
+        if self.spans:
+            for stored, ends in zip((self.first, self.last), (spans - starts[piece, None]).T):
+                stored.frombytes(ends.astype(np.uint32).tobytes())
 
     def _pieces(self, text: str) -> list[int]:
         """Codes of the pieces of ``text`` in order."""
+        if any(token in text for token in self.special):
+            return [self._learn_alone(text)]
         if self.lead and _RUN.search(text):
             first, *rest = _CUT.split(text)
         else:
@@ -164,6 +213,7 @@ class TextEncoder:
                 got = self._pieces(text)
                 pieces[i] = len(got)
                 codes.extend(got)
+        self._learn_new()
         codes = np.frombuffer(codes, np.int64) if codes else np.zeros(0, np.int64)
         uses = np.bincount(codes, minlength=len(self.begin))
         uses[:len(self.uses)] += self.uses
