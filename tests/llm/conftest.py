@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 # Texts made up for the tests: null, empty, blank, non-ASCII, very long, repeated.
 ODD_TEXTS = [
     None, "", " \n\t ", "one", "Two words", "A  double  space, and a trailing one ", "naïve café — 日本語 текст",
-    "line one\nline two\r\n\r\n  indented", "a <|endoftext|> b is one special token", "it's 12,345.67 (or so)...",
+    "line one\nline two\r\n\r\n  indented", "a <|endoftext|> b is a special token", "it's 12,345.67 (or so)...",
     "same text twice here", "same text twice here", "x" * 5000, "long words and more of them. " * 3000, "\x00 control \x1f",
 ]
 
