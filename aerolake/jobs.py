@@ -13,15 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.operators import audit, dimensions, exposure, mart, quality, reports, staging
+from aerolake.operators import arrival, audit, dimensions, exposure, mart, outages, quality, reports, staging
 from aerolake.plans.workspace import work_area
-from aerolake.sources import landing
+from aerolake.sources import landing, versions
 from aerolake.sources import tables as T
 
 # Load day of the next daily run after the stored period.
 NEXT_LOAD_DATE = dt.date(2026, 6, 1)
 # Days that the backfill replaces, both included.
 BACKFILL_DAYS = (dt.date(2026, 3, 10), dt.date(2026, 3, 16))
+# Day at whose start stations are tested for recent readings.
+OUTAGE_DATE = dt.date(2026, 5, 30)
 # City whose snapshots the single-city scan selects.
 DEFAULT_CITY_SLUG = "veltmoor"
 # Cities of the no-data report: one with snapshots and one without.
@@ -86,6 +88,30 @@ def peak_8h_means(spark: SparkSession, base_dir: str) -> DataFrame:
     return exposure.peak_running_means(dedupe_readings(spark, base_dir))
 
 
+def _measured(spark: SparkSession, base_dir: str, parameters) -> DataFrame:
+    """Deduplicated readings of some parameters, with their units."""
+    chosen = staged(spark, base_dir, keep_arrival=True).where(F.col("parameter").isin(*parameters))
+    return mart.dedupe_readings(chosen, ["location_id", "parameter", "last_updated", "value", "unit"])
+
+
+def limit_exceedances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days above the guideline level for daily means, per station and pollutant."""
+    return exposure.limit_exceedances(_measured(spark, base_dir, exposure.DAILY_LIMITS))
+
+
+def particle_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations with both particle sizes, and how often the part exceeds the whole."""
+    return exposure.particle_conflicts(_measured(spark, base_dir, ["PM2.5", "PM10"]), T.stations(spark, base_dir))
+
+
+def late_landing_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return arrival.landing_delays(T.snapshots(spark, base_dir))
+
+
+def reading_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return arrival.reading_versions(T.snapshots(spark, base_dir))
+
+
 def revised_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.revised_readings(T.snapshots(spark, base_dir))
 
@@ -231,6 +257,12 @@ def daily_load_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     return mart.read_mart(spark, path)
 
 
+def daily_load_sequence_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows staged, rejected, skipped and appended by each load of the daily replay."""
+    return mart.daily_load_counts(T.snapshots(spark, base_dir), T.mart_readings(spark, base_dir),
+                                  daily_load_sequence(spark, base_dir))
+
+
 # ------------------------------------------------------------ checks
 
 
@@ -302,6 +334,24 @@ def silent_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
     return dimensions.silent_sensors(flatten_readings(spark, base_dir), T.sensors(spark, base_dir))
 
 
+def stale_stations(spark: SparkSession, base_dir: str, run_date=OUTAGE_DATE, hours: int = 3) -> DataFrame:
+    return outages.stale_stations(flatten_readings(spark, base_dir), T.stations(spark, base_dir), run_date, hours)
+
+
+def sensor_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outages.sensor_outages(flatten_readings(spark, base_dir), T.sensors(spark, base_dir))
+
+
+def complete_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete a copy of the station dimension from readings and city searches."""
+    area = work_area(spark, "complete_stations")
+    path = f"{area}/stations"
+    versions.replace_table(T.stations(spark, base_dir), path)
+    dimensions.complete_stations(spark, path, T.snapshots(spark, base_dir), T.city_lookups(spark, base_dir),
+                                 f"{area}/unnamed")
+    return versions.read_version(spark, path, dimensions.STATION_SCHEMA)
+
+
 # ------------------------------------------------------------ landing
 
 

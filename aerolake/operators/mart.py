@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolake.functions.columns import utc_date
+from aerolake.functions.columns import parse_utc_instant, utc_date
 from aerolake.plans.materialize import materialize
 from aerolake.sources import versions
 from aerolake.sources.versions import path_exists
@@ -432,3 +432,24 @@ def replay_daily_loads(spark: SparkSession, snapshots: DataFrame, stations: Data
         load_projected(spark, laid_out.where(F.col("load_day") == F.lit(d)), mart_path,
                        bounds=bounds[d])
     return days
+
+
+def daily_load_counts(snapshots: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """What each load of a daily replay did, by landing day.
+
+    ``before`` and ``after`` are the mart around :func:`replay_daily_loads`. Loads only add rows, stamped with their
+    day, so the growth of a day's rows is what its load appended. Days whose documents hold
+    no readings have counts of 0.
+    """
+    day = utc_date("landed_at").alias("run_date")
+    size = F.coalesce(F.size("results"), F.lit(0))
+    rejected = F.filter("results", lambda r: r["locationsId"].isNull() | parse_utc_instant(r["datetime"]["utc"]).isNull())
+    landed = snapshots.groupBy(day).agg(
+        F.sum(F.greatest(size, F.lit(0)).cast("long")).alias("staged"),
+        F.sum(F.greatest(F.coalesce(F.size(rejected), F.lit(0)), F.lit(0)).cast("long")).alias("rejected"))
+    growth = (after.select("run_date", F.lit(1).alias("n")).unionByName(before.select("run_date", F.lit(-1).alias("n")))
+              .groupBy("run_date").agg(F.sum("n").alias("appended")))
+    appended = F.coalesce("appended", F.lit(0))
+    return landed.join(growth, "run_date", "left").select(
+        "run_date", "staged", "rejected", (F.col("staged") - F.col("rejected") - appended).alias("skipped"),
+        appended.alias("appended"))

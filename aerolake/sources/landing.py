@@ -228,6 +228,24 @@ def resolve_locations(lookups: DataFrame) -> DataFrame:
             .where(F.col("location_id").isNotNull() & (F.col("location_id") != 0)))
 
 
+def found_stations(lookups: DataFrame) -> DataFrame:
+    """Name and city of every station that a city search returned, at any place of its reply.
+
+    Of several searches the latest counts, and within it the first match. The city
+    is the one searched, without spaces at either end.
+    """
+    ok = (F.col("http_status") == 200) & is_json_object(F.col("body"))
+    matches = lookups.where(ok).select(
+        "lookup_id", "requested_at", F.trim("city").alias("city"),
+        F.posexplode(F.from_json("body", LOOKUP_TYPE)["results"]).alias("place", "match"))
+    order = F.struct("requested_at", "lookup_id", -F.col("place"))
+    return (matches.select(F.coalesce("match.locationsId", "match.id").alias("location_id"),
+                           F.struct(F.col("match.name").alias("location_name"), "city").alias("found"), order.alias("order"))
+            .where(F.col("location_id").isNotNull() & F.col("found.location_name").isNotNull())
+            .groupBy("location_id").agg(F.max_by("found", "order").alias("found"))
+            .select("location_id", "found.location_name", "found.city"))
+
+
 def snapshot_names(responses: DataFrame) -> DataFrame:
     """Landing file name and request path of every reply with a city and time."""
     return (responses.where(F.col("city").isNotNull() & F.col("requested_at").isNotNull())
