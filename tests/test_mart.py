@@ -235,3 +235,38 @@ def test_latest_stored_value_prefers_latest_run_then_greatest_value(spark):
                         .withColumn("run_date", F.lit(dt.date(2026, 5, 1))))
     row = mart.latest_stored_values(df).collect()[0]
     assert (row.last_updated, row.value, row.n_latest) == (T1, 3.0, 3)
+
+
+def test_counts_of_a_daily_replay_match_loads_done_row_by_row(spark, tmp_path):
+    stations = spark.createDataFrame([(1, "S", "C", "GR")], "location_id long, location_name string, city string, country string")
+    names = {10: "NO2", 11: "O3"}  # sensor 12 is unknown, so its parameter is NULL
+    sensors = spark.createDataFrame([(k, v, "u") for k, v in names.items()], "sensor_id long, parameter string, unit string")
+    landed = {  # day of landing: (station, sensor, hour of reading) of each document
+        1: [[(1, 10, 1), (1, 11, 1)], [(1, 10, 1), (None, 10, 1)]],
+        2: [[(1, 12, 1), (1, 12, 2), (1, 12, 2)], [(1, 10, 3), (1, 10, None)]],
+        3: [[], None],
+        4: [[(1, 10, 2), (1, 11, 3), (1, 11, 4)]],
+    }
+
+    def time(hour):
+        return None if hour is None else f"2026-03-01T{hour:02}:00:00Z"
+    documents = [(f"{day}-{i}", dt.datetime(2026, 3, day, 12), None if rows is None else
+                  [((time(hour), None), 1.0, (1.0, 2.0), sensor, station) for station, sensor, hour in rows])
+                 for day, batch in landed.items() for i, rows in enumerate(batch)]
+    snapshots = spark.createDataFrame(
+        documents, "snapshot_name string, landed_at timestamp, results array<struct<datetime:struct<utc:string,local:string>,"
+                   "value:double,coordinates:struct<latitude:double,longitude:double>,sensorsId:bigint,locationsId:bigint>>")
+    before = stored_mart(spark, [(1, "O3", 5.0, dt.datetime(2026, 3, 1, 4))])
+    path = str(tmp_path / "mart")
+    mart.write_mart(before, path, "overwrite")
+    mart.replay_daily_loads(spark, snapshots, stations, sensors, path, str(tmp_path / "days"))
+
+    stored, want = {(1, "O3", 4)}, []
+    for day, batch in landed.items():
+        rows = [r for document in batch for r in document or []]
+        keyed = [(s, names.get(n), h) for s, n, h in rows if s is not None and h is not None]
+        new = [k for k in keyed if not any(k[0] == s and k[2] == h and (k[1] == p or None in (k[1], p)) for s, p, h in stored)]
+        stored |= set(new)
+        want.append((dt.date(2026, 3, day), len(rows), len(rows) - len(keyed), len(keyed) - len(new), len(new)))
+    got = mart.daily_load_counts(snapshots, before, mart.read_mart(spark, path))
+    assert sorted(tuple(r) for r in got.collect()) == want
