@@ -116,3 +116,15 @@ def test_extra_reply_fields_reach_an_inferred_scan(spark, tmp_path):
     assert inferred.license == "made up licence text\nline two"
     fixed = landing.scan_landing_zone(spark, zone).collect()[0]
     assert fixed.results[0].value == 1.5
+
+
+def test_landing_zone_is_compressed_and_takes_only_new_copies(spark, tmp_path):
+    zone = tmp_path / "zone"
+    docs = landing.landed_documents(landing.ingest_outcomes(replies(spark)))
+    other = docs.withColumn("snapshot_name", F.lit("aq_snapshot_other_20260304_050607.json"))
+    for batch in (docs, docs, docs.unionByName(docs).unionByName(other)):
+        landing.land_documents(batch, str(zone))
+    names = sorted(r.snapshot_name for r in landing.scan_landing_zone(spark, str(zone)).collect())
+    assert names == ["aq_snapshot_other_20260304_050607.json"] + 2 * ["aq_snapshot_são_paulo_centro_20260304_050607.json"]
+    files = list(zone.rglob("part-*"))
+    assert files and all(f.suffix == ".gz" for f in files)
