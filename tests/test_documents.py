@@ -49,3 +49,12 @@ def test_staging_view_shows_the_rebuilt_raw_table(spark, small_dir, tmp_path):
     landing.land_snapshots(snapshots.limit(3), zone)
     landing.build_raw_table(spark, zone, raw, "raw_of_test")
     assert spark.table("staged_of_test").count() == 2 * before > 0
+
+
+def test_files_are_opened_once(spark, tmp_path):
+    file = tmp_path / "in" / "1" / NAME
+    file.parent.mkdir(parents=True)
+    file.write_text(json.dumps(OLD, indent=4), "utf-8")
+    found = documents.scan_documents(spark, str(tmp_path / "in"))
+    file.write_text("no document any more", "utf-8")
+    assert [(r.snapshot_name, r.meta.found, len(r.results)) for r in found.collect()] == [(NAME, 1, 1)]
