@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import parse_utc_instant, utc_date
-from aerolake.plans.materialize import materialize
+from aerolake.plans.materialize import materialize, stored_rows
 from aerolake.sources import versions
 from aerolake.sources.versions import path_exists
 
@@ -260,7 +260,7 @@ def load_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date,
     are known, too. Reloading the same batch appends nothing, and a stopped load can
     simply be run again.
     """
-    batch = materialize(mart_projection(staged, run_date, ("sensor_id", *ARRIVAL)))
+    batch = stored_rows(mart_projection(staged, run_date, ("sensor_id", *ARRIVAL)))
     write_rejects(null_key_rejects(batch), rejects_path)
     return load_projected(spark, batch, mart_path, dedupe, full_refresh)
 
@@ -290,7 +290,7 @@ def load_counts(staged: DataFrame, stored: DataFrame, run_date) -> DataFrame:
     Every batch row is tagged once (rejected, appended or skipped) and the
     tags are counted in one aggregate; repeated rows count each time.
     """
-    batch = materialize(mart_projection(staged, run_date))
+    batch = stored_rows(mart_projection(staged, run_date))
     accepted = batch.where(has_key(batch))
     tagged = (batch.where(~has_key(batch)).select(F.lit("rejected").alias("tag"))
               .unionByName(unseen_readings(accepted, stored).select(F.lit("appended").alias("tag")))
@@ -312,9 +312,9 @@ def upsert_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date
     Only stored rows in the batch's time range are compared with it, and only the
     data folders that hold a replaced row are rewritten.
     """
-    batch = materialize(mart_projection(staged, run_date, ("sensor_id", *ARRIVAL)))
+    batch = stored_rows(mart_projection(staged, run_date, ("sensor_id", *ARRIVAL)))
     write_rejects(null_key_rejects(batch), rejects_path)
-    reduced = materialize(latest_per_key(batch.where(has_key(batch)), MART_COLUMNS))
+    reduced = stored_rows(latest_per_key(batch.where(has_key(batch)), MART_COLUMNS))
     if not mart_exists(spark, mart_path):
         write_mart(reduced, mart_path, "overwrite")
         return

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from aerolake.plans.workspace import shared_root
+from aerolake.plans.workspace import shared_root, work_area
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -16,3 +16,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_rows(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the work area, for later passes over large tables.
+
+    Takes a small part of a checkpoint's space, and later passes read only the columns
+    they need. How the rows were dealt to tasks is not kept.
+    """
+    path = f"{work_area(df.sparkSession, 'stored_rows')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

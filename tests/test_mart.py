@@ -2,12 +2,15 @@
 
 import datetime as dt
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from aerolake.operators import mart
+from aerolake.plans.materialize import materialize, stored_rows
 from aerolake.sources import versions
+from tests.conftest import as_bag
 
 T0 = dt.datetime(2026, 3, 1, 5, 0)
 T1 = dt.datetime(2026, 3, 1, 6, 0)
@@ -270,3 +273,16 @@ def test_counts_of_a_daily_replay_match_loads_done_row_by_row(spark, tmp_path):
         want.append((dt.date(2026, 3, day), len(rows), len(rows) - len(keyed), len(keyed) - len(new), len(new)))
     got = mart.daily_load_counts(snapshots, before, mart.read_mart(spark, path))
     assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_stored_batch_takes_less_than_half_of_a_checkpoint(spark):
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def size():
+        return sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    rows = spark.range(20_000).selectExpr("id", "'a name of a station' AS name", "if(id % 2 = 0, NULL, 1.5D) AS value").coalesce(1)
+    sizes = [size()]
+    for keep in (materialize, stored_rows):
+        assert as_bag(keep(rows).where("id < 3").collect()) == as_bag(rows.where("id < 3").collect())
+        sizes.append(size())
+    assert 0 < 2 * (sizes[2] - sizes[1]) < sizes[1] - sizes[0]
