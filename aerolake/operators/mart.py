@@ -105,7 +105,7 @@ def within(bounds: tuple[int | None, int | None]) -> Column:
 
 def stored_keys(stored: DataFrame, batch: DataFrame | None = None,
                 bounds: tuple | None = None) -> DataFrame:
-    """Distinct stored keys that can block a batch row.
+    """Stored keys that can block a batch row, repeated ones included.
 
     Rows without a station or time block nothing and are dropped. When a
     batch is given, the stored mart is first cut to the time range of the
@@ -122,7 +122,7 @@ def stored_keys(stored: DataFrame, batch: DataFrame | None = None,
         F.col("location_id").alias("_s_location_id"),
         F.col("parameter").alias("_s_parameter"),
         F.col("last_updated").alias("_s_last_updated"),
-    ).distinct()
+    )
 
 
 def unseen_readings(batch: DataFrame, stored: DataFrame, bounds: tuple | None = None) -> DataFrame:

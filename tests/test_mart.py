@@ -275,6 +275,14 @@ def test_counts_of_a_daily_replay_match_loads_done_row_by_row(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def test_stored_keys_are_not_gathered_before_the_key_test(spark):
+    stored = stored_mart(spark, [(1, "NO2", 1.0, T0), (1, "NO2", 2.0, T0)])
+    batch = stored_mart(spark, [(1, "NO2", 1.0, T0), (1, "O3", 1.0, T0)])
+    new = mart.unseen_readings(batch, stored)
+    assert [r.parameter for r in new.collect()] == ["O3"]
+    assert "Aggregate" not in new._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stored_batch_takes_less_than_half_of_a_checkpoint(spark):
     root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
 
