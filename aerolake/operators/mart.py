@@ -399,6 +399,34 @@ def latest_stored_values(mart: DataFrame) -> DataFrame:
                     F.col("_r.run_date").alias("run_date"), "n_latest"))
 
 
+def rows_of_daily_loads(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that one load per ``load_day``, in order of days, appends to ``stored``.
+
+    Whether a row is unseen depends only on rows of its station and time, so all days are judged in one
+    pass that brings these together. A reading enters on the first day that reports it. A NULL parameter
+    enters only where nothing is stored yet, so on the first day of its station and time, and
+    from then on blocks all others. Rows of the same day do not block each other.
+    """
+    keys = stored.where(has_key(stored)).select(*KEY, F.lit(True).alias("_stored"))
+    rows = (batch.where(has_key(batch) & F.col("load_day").isNotNull()).withColumn("_stored", F.lit(False))
+            .unionByName(keys, allowMissingColumns=True))
+    place = Window.partitionBy("location_id", "last_updated")
+    reading = Window.partitionBy("location_id", "last_updated", "parameter")
+    unnamed = F.col("parameter").isNull()
+    judged = (rows
+              .withColumn("_known", F.max("_stored").over(reading))
+              .withColumn("_first", F.min("load_day").over(reading))
+              .withColumn("_place_known", F.max("_stored").over(place))
+              .withColumn("_closed", F.max(F.col("_stored") & unnamed).over(place))
+              .withColumn("_place_first", F.min("load_day").over(place))
+              .withColumn("_unnamed_first", F.min(F.when(unnamed, F.col("load_day"))).over(place)))
+    opening = F.col("load_day") == F.col("_place_first")
+    closed_later = ~F.col("_place_known") & F.coalesce(F.col("_unnamed_first") == F.col("_place_first"), F.lit(False))
+    enters = F.when(unnamed, ~F.col("_place_known") & opening).otherwise(
+        ~F.col("_known") & (F.col("load_day") == F.col("_first")) & (opening | ~closed_later))
+    return judged.where(~F.col("_stored") & ~F.col("_closed") & enters).select(*batch.columns)
+
+
 def replay_daily_loads(spark: SparkSession, snapshots: DataFrame, stations: DataFrame,
                        sensors: DataFrame, mart_path: str, by_day_path: str,
                        rejects_path: str | None = None) -> list[dt.date]:
@@ -406,10 +434,11 @@ def replay_daily_loads(spark: SparkSession, snapshots: DataFrame, stations: Data
 
     Day d's readings are loaded with run date d against the mart as the
     previous day left it, exactly as the daily schedule would have done.
-    The work that does not depend on the mart is done once for all days:
-    the documents are staged and projected (run date = landing day) in one
-    pass and written by landing day, and the rejects are written once. Each
-    daily load then reads only its own partition. Returns the days loaded.
+    The documents are staged and projected (run date = landing day) in one
+    pass and written by landing day, and the rejects are written once. What each
+    load appends is found and stored for all days together (see :func:`rows_of_daily_loads`).
+    Then every day's load is published as a version of its own, in order. A replay
+    stopped between two days can be run again. Returns the days loaded.
     """
     from aerolake.operators.staging import stage_readings
 
@@ -418,19 +447,18 @@ def replay_daily_loads(spark: SparkSession, snapshots: DataFrame, stations: Data
     projected = mart_projection(staged.withColumn("load_day", day), day,
                                 ("sensor_id", "load_day", *ARRIVAL))
     projected.write.mode("overwrite").partitionBy("load_day").parquet(by_day_path)
-    laid_out = spark.read.parquet(by_day_path)
+    laid_out = spark.read.schema(projected.schema).parquet(by_day_path)
     write_rejects(null_key_rejects(laid_out), rejects_path)
-    # One row per calendar day (a bounded list): each day's time range, so a
-    # daily load can prune the stored mart without a query of its own.
-    ranges = (laid_out.where(has_key(laid_out)).groupBy("load_day")
-              .agg(F.unix_micros(F.min("last_updated")).alias("lo"),
-                   F.unix_micros(F.max("last_updated")).alias("hi"))
-              .collect())
-    bounds = {r.load_day: (r.lo, r.hi) for r in ranges if r.load_day is not None}
-    days = sorted(bounds)
+    # One row per calendar day.
+    days = sorted(r.load_day for r in laid_out.where(has_key(laid_out) & F.col("load_day").isNotNull())
+                  .select("load_day").distinct().collect())
+
+    appended = rows_of_daily_loads(laid_out.select(*MART_COLUMNS, "load_day"), read_mart(spark, mart_path))
+    parts = versions.store_each(appended.hint("rebalance", "load_day", "reading_date"), mart_path, "load_day", "reading_date")
+    folders = versions.folders_of(spark, mart_path)
     for d in days:
-        load_projected(spark, laid_out.where(F.col("load_day") == F.lit(d)), mart_path,
-                       bounds=bounds[d])
+        folders = folders + parts.get(str(d), [])
+        versions.publish(spark, mart_path, folders)
     return days
 
 

@@ -1,6 +1,7 @@
 """Mart key rules, deduplication, loads and upserts on small rows built here."""
 
 import datetime as dt
+import random
 import time
 from pathlib import Path
 
@@ -275,6 +276,41 @@ def test_counts_of_a_daily_replay_match_loads_done_row_by_row(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def test_daily_replay_judges_all_days_at_once_and_publishes_each(spark, tmp_path):
+    chance = random.Random(7)
+    stations = spark.createDataFrame([(1, "S", "C", "GR")], "location_id long, location_name string, city string, country string")
+    names = {10: "NO2", 11: "O3"}  # sensor 12 is unknown, so its parameter is NULL
+    sensors = spark.createDataFrame([(k, v, "u") for k, v in names.items()], "sensor_id long, parameter string, unit string")
+    # (day of landing, sensor, hour of reading), made up for the test
+    rows = [(chance.randint(1, 6), chance.choice([10, 10, 11, 11, 12]), chance.randint(0, 23)) for _ in range(150)]
+    snapshots = spark.createDataFrame(
+        [(str(i), dt.datetime(2026, 3, day, 12), [((f"2026-03-01T{hour:02}:00:00Z", None), 1.0, None, sensor, 1)])
+         for i, (day, sensor, hour) in enumerate(rows)],
+        "snapshot_name string, landed_at timestamp, results array<struct<datetime:struct<utc:string,local:string>,"
+        "value:double,coordinates:struct<latitude:double,longitude:double>,sensorsId:bigint,locationsId:bigint>>")
+    known = {("O3", 0), ("O3", 1), (None, 2)}
+    path = str(tmp_path / "mart")
+    mart.write_mart(stored_mart(spark, [(1, p, 5.0, dt.datetime(2026, 3, 1, h)) for p, h in known]), path, "overwrite")
+
+    sc = spark.sparkContext
+    sc.setJobGroup("replay", "replay")
+    days = mart.replay_daily_loads(spark, snapshots, stations, sensors, path, str(tmp_path / "days"))
+    jobs = len(sc.statusTracker().getJobIdsForGroup("replay"))
+    sc.setJobGroup("other", "other")
+    assert jobs < 4 * len(days)
+
+    start = versions.current_version(spark, path) - len(days)
+    size, want = mart.read_mart(spark, path, start).count(), []
+    assert size == len(known)
+    for version, day in enumerate(days, start + 1):
+        new = [(names.get(s), h) for d, s, h in rows if d == day.day
+               and not any(h == k and (names.get(s) == p or None in (names.get(s), p)) for p, k in known)]
+        known |= set(new)
+        want += [(day, p, h) for p, h in new]
+        got = [(r.run_date, r.parameter, r.last_updated.hour) for r in mart.read_mart(spark, path, version).collect()]
+        assert as_bag(g for g in got if g[0] in days) == as_bag(want) and len(got) == size + len(want)
+
+
 def test_stored_keys_are_not_gathered_before_the_key_test(spark):
     stored = stored_mart(spark, [(1, "NO2", 1.0, T0), (1, "NO2", 2.0, T0)])
     batch = stored_mart(spark, [(1, "NO2", 1.0, T0), (1, "O3", 1.0, T0)])
