@@ -402,29 +402,29 @@ def latest_stored_values(mart: DataFrame) -> DataFrame:
 def rows_of_daily_loads(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows that one load per ``load_day``, in order of days, appends to ``stored``.
 
-    Whether a row is unseen depends only on rows of its station and time, so all days are judged in one
-    pass that brings these together. A reading enters on the first day that reports it. A NULL parameter
-    enters only where nothing is stored yet, so on the first day of its station and time, and
-    from then on blocks all others. Rows of the same day do not block each other.
+    Whether a row is unseen depends only on the keys of its station and time, and on the first day that reports
+    each. So all days are judged in one pass over the distinct keys, however often each is reported. A reading enters
+    on the first day that reports it. A NULL parameter enters only where nothing is stored yet, so on the first
+    day of its station and time, and from then on blocks all others. Rows of the same day do not block each other.
     """
-    keys = stored.where(has_key(stored)).select(*KEY, F.lit(True).alias("_stored"))
-    rows = (batch.where(has_key(batch) & F.col("load_day").isNotNull()).withColumn("_stored", F.lit(False))
-            .unionByName(keys, allowMissingColumns=True))
+    rows = batch.where(has_key(batch) & F.col("load_day").isNotNull())
+    keys = (rows.select(*KEY, "load_day", F.lit(False).alias("stored"))
+            .unionByName(stored.where(has_key(stored)).select(*KEY, F.lit(True).alias("stored")), allowMissingColumns=True)
+            .groupBy(*KEY).agg(F.min("load_day").alias("first"), F.max("stored").alias("stored")))
     place = Window.partitionBy("location_id", "last_updated")
-    reading = Window.partitionBy("location_id", "last_updated", "parameter")
     unnamed = F.col("parameter").isNull()
-    judged = (rows
-              .withColumn("_known", F.max("_stored").over(reading))
-              .withColumn("_first", F.min("load_day").over(reading))
-              .withColumn("_place_known", F.max("_stored").over(place))
-              .withColumn("_closed", F.max(F.col("_stored") & unnamed).over(place))
-              .withColumn("_place_first", F.min("load_day").over(place))
-              .withColumn("_unnamed_first", F.min(F.when(unnamed, F.col("load_day"))).over(place)))
-    opening = F.col("load_day") == F.col("_place_first")
-    closed_later = ~F.col("_place_known") & F.coalesce(F.col("_unnamed_first") == F.col("_place_first"), F.lit(False))
-    enters = F.when(unnamed, ~F.col("_place_known") & opening).otherwise(
-        ~F.col("_known") & (F.col("load_day") == F.col("_first")) & (opening | ~closed_later))
-    return judged.where(~F.col("_stored") & ~F.col("_closed") & enters).select(*batch.columns)
+    judged = (keys
+              .withColumn("place_known", F.max("stored").over(place))
+              .withColumn("closed", F.max(F.col("stored") & unnamed).over(place))
+              .withColumn("place_first", F.min("first").over(place))
+              .withColumn("unnamed_first", F.min(F.when(unnamed, F.col("first"))).over(place)))
+    opening = F.col("first") == F.col("place_first")
+    closed_later = ~F.col("place_known") & F.coalesce(F.col("unnamed_first") == F.col("place_first"), F.lit(False))
+    enters = F.when(unnamed, ~F.col("place_known") & opening).otherwise(~F.col("stored") & (opening | ~closed_later))
+    # Stored first, so that the join knows their size and leaves the rows in place if they are few.
+    entering = stored_rows(judged.where(~F.col("closed") & enters).select(*[F.col(c).alias(f"_e_{c}") for c in KEY], "first"))
+    return rows.join(entering, [rows["load_day"] == entering["first"],
+                                *[rows[c].eqNullSafe(entering[f"_e_{c}"]) for c in KEY]], "left_semi")
 
 
 def replay_daily_loads(spark: SparkSession, snapshots: DataFrame, stations: DataFrame,
@@ -455,10 +455,7 @@ def replay_daily_loads(spark: SparkSession, snapshots: DataFrame, stations: Data
 
     appended = rows_of_daily_loads(laid_out.select(*MART_COLUMNS, "load_day"), read_mart(spark, mart_path))
     parts = versions.store_each(appended.hint("rebalance", "load_day", "reading_date"), mart_path, "load_day", "reading_date")
-    folders = versions.folders_of(spark, mart_path)
-    for d in days:
-        folders = folders + parts.get(str(d), [])
-        versions.publish(spark, mart_path, folders)
+    versions.publish_each(spark, mart_path, [parts.get(str(d), []) for d in days])
     return days
 
 

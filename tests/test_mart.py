@@ -330,3 +330,18 @@ def test_stored_batch_takes_less_than_half_of_a_checkpoint(spark):
         assert as_bag(keep(rows).where("id < 3").collect()) == as_bag(rows.where("id < 3").collect())
         sizes.append(size())
     assert 0 < 2 * (sizes[2] - sizes[1]) < sizes[1] - sizes[0]
+
+
+def test_daily_versions_are_published_in_order_by_a_few_jobs(spark, tmp_path):
+    path = str(tmp_path / "mart")
+    mart.write_mart(stored_mart(spark, [(1, "NO2", 1.0, T0)]), path, "overwrite")
+    first = versions.folders_of(spark, path)
+    writes = [[f"load=made-up-{day}/reading_date=2026-03-01"] if day % 3 else [] for day in range(30)]
+    sc = spark.sparkContext
+    sc.setJobGroup("publish", "publish")
+    versions.publish_each(spark, path, writes)
+    jobs = len(sc.statusTracker().getJobIdsForGroup("publish"))
+    sc.setJobGroup("other", "other")
+    assert jobs < 10 and versions.current_version(spark, path) == 31
+    for day in (0, 1, 17, 29):
+        assert sorted(versions.folders_of(spark, path, day + 2)) == sorted(first + sum(writes[:day + 1], []))
