@@ -9,7 +9,7 @@ import json
 from pyspark.sql import functions as F
 
 from aerolake.operators.latest import latest_per_group
-from aerolake.sources import landing
+from aerolake.sources import landing, tables
 
 AT = dt.datetime(2026, 3, 4, 5, 6, 7)
 DOC = {"meta": {"name": "api", "website": "w", "page": 1, "limit": 100, "found": 1},
@@ -128,3 +128,14 @@ def test_landing_zone_is_compressed_and_takes_only_new_copies(spark, tmp_path):
     assert names == ["aq_snapshot_other_20260304_050607.json"] + 2 * ["aq_snapshot_são_paulo_centro_20260304_050607.json"]
     files = list(zone.rglob("part-*"))
     assert files and all(f.suffix == ".gz" for f in files)
+
+
+def test_rows_are_not_sorted_to_be_written_by_date(spark, tmp_path):
+    tables.prepare_session(spark)
+    spark.sql(f"CREATE TABLE lines_by_date (value STRING, fetch_date DATE) USING parquet PARTITIONED BY (fetch_date) LOCATION '{tmp_path}'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO lines_by_date SELECT string(id), date_add(DATE'2026-03-01', int(id % 90)) FROM range(1000)")
+        text = plan.first()[0]
+        assert "WriteFiles" in text and "Sort" not in text
+    finally:
+        spark.sql("DROP TABLE lines_by_date")
