@@ -272,13 +272,15 @@ def load_projected(spark: SparkSession, batch: DataFrame, mart_path: str,
     columns (plus ``sensor_id`` and, with ``dedupe``, the arrival columns).
     Rows without a station or time are skipped here. ``bounds`` is the
     batch's (min, max) time when known."""
-    accepted = batch.where(has_key(batch))
+    complete = accepted = batch.where(has_key(batch))
     if dedupe:
         accepted = dedupe_readings(accepted, MART_COLUMNS)
     if full_refresh or not mart_exists(spark, mart_path):
         write_mart(accepted, mart_path, "overwrite")
         return LoadResult(mart_path, True)
     stored = read_mart(spark, mart_path)
+    # Deduplication keeps every time, so the range is found without doing it twice.
+    bounds = bounds or time_range(complete)
     write_mart(unseen_readings(accepted.select(*MART_COLUMNS), stored, bounds), mart_path,
                "append")
     return LoadResult(mart_path, False)

@@ -345,3 +345,18 @@ def test_daily_versions_are_published_in_order_by_a_few_jobs(spark, tmp_path):
     assert jobs < 10 and versions.current_version(spark, path) == 31
     for day in (0, 1, 17, 29):
         assert sorted(versions.folders_of(spark, path, day + 2)) == sorted(first + sum(writes[:day + 1], []))
+
+
+def test_deduplicated_load_finds_its_time_range_before_deduplication(spark, tmp_path, monkeypatch):
+    path, plans, time_range = str(tmp_path / "mart"), [], mart.time_range
+    mart.write_mart(stored_mart(spark, [(1, "NO2", 1.0, T0)]), path, "overwrite")
+    batch = stored_mart(spark, [(1, "NO2", 2.0, T0), (1, "O3", 1.0, T0), (1, "O3", 2.0, T0)]).selectExpr(
+        "*", "1L AS sensor_id", "last_updated AS landed_at", "'a' AS snapshot_name", "cast(value AS int) AS position")
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return time_range(rows)
+    monkeypatch.setattr(mart, "time_range", watched)
+    mart.load_projected(spark, batch, path, dedupe=True)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+    assert as_bag((r.parameter, r.value) for r in mart.read_mart(spark, path).collect()) == as_bag([("NO2", 1.0), ("O3", 1.0)])
