@@ -1,7 +1,8 @@
-"""Latest values kept by a stream, from documents made up for the test."""
+"""Latest values and first readings kept by streams, from documents made up for the test."""
 
 import datetime as dt
 
+from aerolake.operators import mart
 from aerolake.sources import landing, versions
 from aerolake.streaming import streams
 
@@ -31,3 +32,21 @@ def test_a_batch_writes_only_the_sensors_that_it_changes(spark, tmp_path, monkey
     assert written[:2] == [3, 1] and len(versions.folders_of(spark, out)) == 1  # the third was merged with all others
     got = {r.sensors_id: (r.pollutant, r.datetime_utc.hour, r.value) for r in streams.read_latest_values(spark, out).collect()}
     assert got == {1: ("NO₂", 5, 1.0), 2: ("O₃", 6, 20.0), 3: (None, 5, 3.0), 4: (None, 4, 4.0)}
+
+
+def test_later_batches_find_their_time_range_before_deduplication(spark, tmp_path, monkeypatch):
+    zone, out, plans, time_range = str(tmp_path / "zone"), str(tmp_path / "firsts"), [], mart.time_range
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return time_range(rows)
+    monkeypatch.setattr(mart, "time_range", watched)
+    stations = spark.createDataFrame([(1, "S", "C", "GR")], "location_id long, location_name string, city string, country string")
+    sensors = spark.createDataFrame([(1, "NO2", "u"), (2, "O3", "u")], "sensor_id long, parameter string, unit string")
+    for batch in (document("a", 5, {1: 1.0}), document("b", 5, {1: 9.0, 2: 2.0})):
+        landing.land_snapshots(spark.createDataFrame([batch], landing.SNAPSHOT_SCHEMA), zone)
+        query = streams.start_dedupe_readings(streams.snapshot_stream(spark, zone), stations, sensors, out, str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        assert query.exception() is None
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+    assert sorted((r.sensor_id, r.value) for r in spark.read.parquet(out).collect()) == [(1, 1.0), (2, 2.0)]
