@@ -9,7 +9,7 @@ import json
 from pyspark.sql import functions as F
 
 from aerolake.operators.latest import latest_per_group
-from aerolake.sources import landing, tables
+from aerolake.sources import landing
 
 AT = dt.datetime(2026, 3, 4, 5, 6, 7)
 DOC = {"meta": {"name": "api", "website": "w", "page": 1, "limit": 100, "found": 1},
@@ -130,12 +130,20 @@ def test_landing_zone_is_compressed_and_takes_only_new_copies(spark, tmp_path):
     assert files and all(f.suffix == ".gz" for f in files)
 
 
-def test_rows_are_not_sorted_to_be_written_by_date(spark, tmp_path):
-    tables.prepare_session(spark)
-    spark.sql(f"CREATE TABLE lines_by_date (value STRING, fetch_date DATE) USING parquet PARTITIONED BY (fetch_date) LOCATION '{tmp_path}'")
+def test_lines_are_not_sorted_to_be_written_by_date(spark, tmp_path, monkeypatch):
+    spark.sql(f"CREATE TABLE lines_by_date (value STRING, fetch_date DATE) USING parquet PARTITIONED BY (fetch_date) LOCATION '{tmp_path}/t'")
+    insert = "EXPLAIN INSERT INTO lines_by_date SELECT string(id), date_add(DATE'2026-03-01', int(id % 90)) FROM range(1000)"
+    entered, kept_open = [], landing.files_kept_open
+
+    def watched(session):
+        entered.append(session)
+        return kept_open(session)
+    monkeypatch.setattr(landing, "files_kept_open", watched)
     try:
-        plan = spark.sql("EXPLAIN INSERT INTO lines_by_date SELECT string(id), date_add(DATE'2026-03-01', int(id % 90)) FROM range(1000)")
-        text = plan.first()[0]
-        assert "WriteFiles" in text and "Sort" not in text
+        with kept_open(spark):
+            assert "Sort" not in spark.sql(insert).first()[0]
+        assert "Sort" in spark.sql(insert).first()[0]
     finally:
         spark.sql("DROP TABLE lines_by_date")
+    landing.land_snapshots(spark.createDataFrame([("a", AT, None, [])], landing.SNAPSHOT_SCHEMA), str(tmp_path / "zone"))
+    assert len(entered) == 1
