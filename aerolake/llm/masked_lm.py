@@ -71,12 +71,14 @@ class Vocabulary(NamedTuple):
         """Numbers of all words, with padding before, between and after the texts, the
         words' shares of their numbers, and the words per text."""
         hashes, counts = words.word_hashes(texts, words.NOT_SPACE)
-        entry = np.searchsorted(self.hashes, hashes)
-        entry[self.hashes[entry] != hashes] = len(self.hashes) - 1
+        # Each different word is looked up once, and in order, which keeps a search in a large vocabulary fast.
+        found, word = np.unique(hashes, return_inverse=True)
+        entry = np.searchsorted(self.hashes, found)
+        entry[self.hashes[entry] != found] = len(self.hashes) - 1
         at = np.arange(len(hashes)) + REACH * (1 + np.repeat(np.arange(len(counts)), counts))
         x = np.full(len(hashes) + REACH * (len(counts) + 1), self.size, np.int32)
         shares = np.zeros(len(x), np.float32)
-        x[at], shares[at] = self.numbers[entry], self.shares[entry]
+        x[at], shares[at] = self.numbers[entry][word], self.shares[entry][word]
         return x, shares, counts
 
 
@@ -97,7 +99,8 @@ class WindowNetwork:
     """Predicts the numbers of words, all below ``size``, from their neighbours. Its
     weights are one flat array.
 
-    All arrays have a column per word, which keeps sums over a digit's values fast.
+    All arrays have a column per word, which keeps sums over a digit's values fast. A column
+    of weights lies in one place in memory, since a step reads and changes few of many.
     """
 
     def __init__(self, weights: np.ndarray, size: int):
@@ -106,7 +109,7 @@ class WindowNetwork:
         self.digits = len(shapes) - 3
         for name, shape in shapes.items():
             n = int(np.prod(shape))
-            self.parts[name] = weights[at:at + n].reshape(shape)
+            self.parts[name] = weights[at:at + n].reshape(shape[::-1]).T
             at += n
 
     @staticmethod
@@ -120,7 +123,9 @@ class WindowNetwork:
     @classmethod
     def new(cls, size: int, seed: int = 20260303) -> WindowNetwork:
         n = sum(int(np.prod(s)) for s in cls.shapes(size).values())
-        network = cls((0.1 * np.random.default_rng(seed).standard_normal(n)).astype(np.float32), size)
+        network, random = cls(np.zeros(n, np.float32), size), np.random.default_rng(seed)
+        for part in network.parts.values():
+            part[:] = 0.1 * random.standard_normal(part.shape)
         for k in range(network.digits):
             after = network.parts[f"after_{k}"]
             leads_to = np.arange(after.shape[1]) * BASE + np.arange(BASE)[:, None]
@@ -131,13 +136,13 @@ class WindowNetwork:
         """Hidden values, and log probability of every value of every digit, for the words
         of ``x`` without ``REACH`` at either end."""
         p, n = self.parts, len(x) - 2 * REACH
-        z = np.repeat(p["hidden"], n, axis=1)
+        z, around = np.repeat(p["hidden"].T, n, axis=0), p["context"].T.take(x, axis=0)
         for k, o in enumerate(OFFSETS):
-            z += p["context"][k * WIDTH:(k + 1) * WIDTH].take(x[REACH + o:REACH + o + n], axis=1)
-        h = np.tanh(z, out=z)
+            z += around[REACH + o:REACH + o + n, k * WIDTH:(k + 1) * WIDTH]
+        h = np.tanh(np.ascontiguousarray(z.T))
         out = (p["digits"] @ h).reshape(self.digits, BASE, n)
         for k in range(self.digits):
-            out[k] += p[f"after_{k}"].take(x[REACH:REACH + n] // BASE ** (self.digits - k), axis=1)
+            out[k] += p[f"after_{k}"].T.take(x[REACH:REACH + n] // BASE ** (self.digits - k), axis=0).T
         out -= out.max(axis=1, keepdims=True)
         out -= np.log(np.exp(out).sum(axis=1, keepdims=True))
         return h, out
@@ -155,7 +160,7 @@ class WindowNetwork:
     def gradient(self, x: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """Gradient of the mean negative log probability: columns of each part, and their values.
 
-        All other columns have none, so a step costs no more with a larger context table."""
+        All other columns have none, so a step costs no more with a larger vocabulary."""
         here, n = x[REACH:len(x) - REACH], len(x) - 2 * REACH
         h, d = self._forward(x)
         np.exp(d, out=d)
@@ -166,10 +171,12 @@ class WindowNetwork:
         d_z = (self.parts["digits"].T @ d) * (1 - h * h)
         every = slice(None)
         g = {"digits": (every, d @ h.T), "hidden": (every, d_z.sum(axis=1, keepdims=True))}
-        for k in range(self.digits):
-            leading, columns = here // BASE ** (self.digits - k), self.parts[f"after_{k}"].shape[1]
-            g[f"after_{k}"] = every, np.stack([np.bincount(leading, d[k * BASE + v], columns) for v in range(BASE)])
         used, column = np.unique(x, return_inverse=True)
+        for k in range(self.digits):
+            leading = used // BASE ** (self.digits - k)  # in order, as ``used`` is
+            first = np.append(True, leading[1:] != leading[:-1])
+            group = (np.cumsum(first) - 1)[column[REACH:REACH + n]]
+            g[f"after_{k}"] = leading[first], np.stack([np.bincount(group, d[k * BASE + v], first.sum()) for v in range(BASE)])
         g["context"] = used, np.stack([np.bincount(column[REACH + o:REACH + o + n], d_z[w], len(used))
                                        for o in OFFSETS for w in range(WIDTH)])
         return g
@@ -197,8 +204,9 @@ def train(docs: DataFrame, rounds: int = ROUNDS) -> tuple[Vocabulary, WindowNetw
                 x, _, counts = vocabulary.sequence(batch.column(0))
                 for part in _steps(x):
                     for name, (columns, step) in own.gradient(part).items():
-                        squares.parts[name][:, columns] += step * step
-                        own.parts[name][:, columns] -= RATE * step / np.sqrt(squares.parts[name][:, columns])
+                        step, sums = step.T, squares.parts[name].T
+                        sums[columns] += step * step
+                        own.parts[name].T[columns] -= RATE * step / np.sqrt(sums[columns])
                 seen += int(counts.sum())
             if seen:
                 blocks = [own.weights[a:a + _BLOCK].tobytes() for a in range(0, len(own.weights), _BLOCK)]

@@ -36,6 +36,14 @@ def test_gradient_equals_finite_differences(sentences):
         assert gradient[i] == pytest.approx((found[0] - found[1]) / 2e-5, abs=1e-7)
 
 
+def test_a_step_changes_only_weights_of_its_words():
+    """With a hundred times the vocabulary, few words change hardly more weights."""
+    x = np.arange(100, dtype=np.int32) * 40
+    small, large = (sum(values.size for _, values in masked_lm.WindowNetwork.new(size).gradient(x).values())
+                    for size in (5000, 500_000))
+    assert large < 1.5 * small
+
+
 @pytest.mark.parametrize("size", [4096, 5000])
 def test_probabilities_of_all_words_add_up_to_one(size):
     network = masked_lm.WindowNetwork.new(size)
