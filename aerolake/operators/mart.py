@@ -260,7 +260,10 @@ def load_mart(spark: SparkSession, staged: DataFrame, mart_path: str, run_date,
     are known, too. Reloading the same batch appends nothing, and a stopped load can
     simply be run again.
     """
-    batch = stored_rows(mart_projection(staged, run_date, ("sensor_id", *ARRIVAL)))
+    batch = mart_projection(staged, run_date, ("sensor_id", *ARRIVAL))
+    if not dedupe:  # only rejects are told apart by where they came from
+        batch = batch.withColumns({c: F.when(~has_key(batch), F.col(c)) for c in ("sensor_id", *ARRIVAL)})
+    batch = stored_rows(batch)
     write_rejects(null_key_rejects(batch), rejects_path)
     return load_projected(spark, batch, mart_path, dedupe, full_refresh)
 

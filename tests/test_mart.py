@@ -150,6 +150,15 @@ def test_upsert_finds_stored_rows_whatever_their_reading_date(spark, tmp_path):
     assert got == [(3.0, "2020-01-01"), (4.0, "2020-01-01"), (7.0, "2026-03-01")]
 
 
+def test_load_stores_the_origin_of_rejects_only(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(mart, "stored_rows", lambda df: kept.append(stored_rows(df)) or kept[-1])
+    batch = staged(spark, [(1, 10, "CO", 1.0, T0, "a", T0, 0), (None, 12, "CO", 2.0, T0, "b", T1, 3)])
+    mart.load_mart(spark, batch, str(tmp_path / "mart"), RUN, rejects_path=str(tmp_path / "rejects"))
+    rows = {r.location_id: (r.sensor_id, r.landed_at, r.snapshot_name, r.position) for r in kept[0].collect()}
+    assert rows == {1: (None, None, None, None), None: (12, T1, "b", 3)}
+
+
 def test_equal_rejects_of_two_documents_are_both_kept(spark, tmp_path):
     path, rejects = str(tmp_path / "mart"), str(tmp_path / "rejects")
     for name in ("a", "b", "b"):
