@@ -46,6 +46,30 @@ def test_encoder_gives_the_same_ids_while_it_forgets_pieces(tokenizer_json, stor
     assert len(small.begin) < len(encoder.begin)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_cuts_no_run_of_white_space(tokenizer_json, encode, name):
+    spaces = [" ", "  ", "\n", " \n", " \t ", "\x1c", *(f" {chr(c)}" for c in (0x85, 0xA0, 0x1680, 0x180E, 0x2003, 0x202F, 0x3000))]
+    # Made-up texts: white space of every kind before, between and after words.
+    texts = [f"{a}one{b}\u201ctwo{a}{b}\u10d0\u10d1{b}" for a in spaces for b in spaces] + spaces
+    ids, counts = TextEncoder(tokenizer_json(name)).encode(texts)
+    for text, got in zip(texts, np.split(ids, np.cumsum(counts))):
+        assert got.tolist() == encode(tokenizer_json(name), text).ids, repr(text)
+
+
+def test_encoder_needs_no_call_for_each_first_word(tokenizer_json):
+    encoder = TextEncoder(tokenizer_json("byte_bpe_50k.json"))
+    whole, calls = encoder.tokenizer, []
+
+    class Counted:
+        def encode(self, text, **options):
+            calls.append(text)
+            return whole.encode(text, **options)
+
+    encoder.tokenizer = Counted()
+    encoder.encode([f"{a}{b} begins a text" for a in "ABCDEFGHIJ" for b in "abcdefghij"])
+    assert len(calls) < 5
+
+
 def check_packing(pieces, ids_of):
     documents, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
