stream_load_mart: deduplicate a batch in small parts

Symptom: Deduplicating a micro-batch spills, because each task sorts far more rows than its memory holds.
Evidence: The stored batch has one large row group per file, and a task reads whole row groups. On 85 MB of tables with 2 cores and 1 GB, Spark's event log shows 1913 MB spilled (222 MB on disk), 1393 MB of it in the sort before the shuffle.
Fix: Store the batch in row groups of 8 MB, and read at most about 8 MB per task while deduplicating, so a larger batch gets more tasks instead of fuller ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2360 -> 2377 s, shuffle 5.10 -> 5.36 GB, spill 0.56 -> 0.00 GB, read 3.95 -> 3.99 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 1107 -> 336 MB; at 6 GB of input CPU 12613 -> 12618 s, shuffle 32.38 -> 33.86 GB, spill 8.43 -> 0.00 GB, read 23.96 -> 24.19 GB, longest task 73 -> 63 s, peak JVM execution memory of a task 1208 -> 470 MB; with hot keys, at 1 GB of input CPU 2459 -> 2364 s, shuffle 5.17 -> 5.43 GB, spill 0.56 -> 0.00 GB, read 3.97 -> 4.01 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 1107 -> 336 MB.

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.plans.workspace import shared_root, work_area
 
+# Stored bytes for each task of a step that sorts the rows it reads. In memory they take many times as much.
+SORTED_BYTES = 8 * 1024 * 1024
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back by every later step.
@@ -18,12 +23,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored_rows(df: DataFrame) -> DataFrame:
+def stored_rows(df: DataFrame, small_groups: bool = False) -> DataFrame:
     """``df`` written once as Parquet in the work area, for later passes over large tables.
 
     Takes a small part of a checkpoint's space, and later passes read only the columns
-    they need. How the rows were dealt to tasks is not kept.
+    they need. How the rows were dealt to tasks is not kept. A task reads whole row groups; with
+    ``small_groups`` these have ``SORTED_BYTES`` at most (see :func:`sorted_parts`).
     """
     path = f"{work_area(df.sparkSession, 'stored_rows')}/rows"
-    df.write.parquet(path)
+    writer = df.write.option("parquet.block.size", SORTED_BYTES) if small_groups else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def sorted_parts(spark: SparkSession):
+    """Let each task read about ``SORTED_BYTES`` of a table, for steps that sort what they read.
+
+    A larger table then gets more tasks, and none holds more rows. Needs rows stored in small groups."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    spark.conf.set(key, str(min(usual, SORTED_BYTES)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

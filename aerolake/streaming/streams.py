@@ -23,7 +23,7 @@ from aerolake.operators import mart, quality, reports
 from aerolake.operators.latest import latest_per_group
 from aerolake.operators.staging import STAGED_COLUMNS, explode_readings, stage_readings
 from aerolake.plans.broadcast import small_side
-from aerolake.plans.materialize import stored_rows
+from aerolake.plans.materialize import sorted_parts, stored_rows
 from aerolake.sources import landing, versions
 
 # Arrival order of a reading inside the stream: landing time, name, position.
@@ -92,10 +92,11 @@ def start_mart_load(stream: DataFrame, stations: DataFrame, sensors: DataFrame,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         staged = stage_readings(batch, stations, sensors, keep_arrival=True)
-        rows = stored_rows(mart.mart_projection(staged, run_date, ("sensor_id", *ARRIVAL)))
+        rows = stored_rows(mart.mart_projection(staged, run_date, ("sensor_id", *ARRIVAL)), small_groups=True)
         (mart.null_key_rejects(rows).select(*mart.REJECT_COLUMNS)
          .write.mode("overwrite").parquet(f"{rejects_path.rstrip('/')}/batch_id={batch_id}"))
-        mart.load_projected(spark, rows, mart_path, dedupe=True)
+        with sorted_parts(rows.sparkSession):  # deduplication sorts the rows of each task
+            mart.load_projected(spark, rows, mart_path, dedupe=True)
 
     return _start(stream.writeStream.foreachBatch(load), checkpoint, available_now)
 

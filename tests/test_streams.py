@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from aerolake.operators import mart
+from aerolake.plans import materialize
 from aerolake.sources import landing, versions
 from aerolake.streaming import streams
 
@@ -50,3 +53,27 @@ def test_later_batches_find_their_time_range_before_deduplication(spark, tmp_pat
         assert query.exception() is None
     assert len(plans) == 1 and "Aggregate" not in plans[0]
     assert sorted((r.sensor_id, r.value) for r in spark.read.parquet(out).collect()) == [(1, 1.0), (2, 2.0)]
+
+
+def test_a_large_batch_is_deduplicated_in_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(materialize, "SORTED_BYTES", 50_000)
+    zone, path, parts, load = str(tmp_path / "zone"), str(tmp_path / "mart"), [], mart.load_projected
+
+    def watched(session, rows, *args, **named):
+        parts.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return load(session, rows, *args, **named)
+    monkeypatch.setattr(mart, "load_projected", watched)
+    stations = spark.createDataFrame([(1, "S", "C", "GR")], "location_id long, location_name string, city string, country string")
+    sensors = spark.createDataFrame([(1, "NO2", "u")], "sensor_id long, parameter string, unit string")
+    # One document with 40,000 sensors, each reported twice; then readings without a station, time or known sensor.
+    values = {sensor: float(sensor) for sensor in range(1, 40_001)}
+    name, at, meta, results = document("a", 5, values)
+    odd = [({"utc": None, "local": None}, 1.0, None, 1, 1), ({"utc": "2026-03-01T05:00:00Z", "local": None}, 1.0, None, 1, None)]
+    landing.land_snapshots(spark.createDataFrame([(name, at, meta, results + results + odd)], landing.SNAPSHOT_SCHEMA), zone)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    query = streams.start_mart_load(streams.snapshot_stream(spark, zone), stations, sensors, path, str(tmp_path / "rejects"),
+                                    str(tmp_path / "checkpoint"), "2026-06-01")
+    query.awaitTermination()
+    assert query.exception() is None and spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    assert sum(parts) == 80_002 and max(parts) < 40_000
+    assert mart.read_mart(spark, path).count() == 40_000 and spark.read.parquet(str(tmp_path / "rejects")).count() == 2
