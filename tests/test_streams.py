@@ -77,3 +77,24 @@ def test_a_large_batch_is_deduplicated_in_small_parts(spark, tmp_path, monkeypat
     assert query.exception() is None and spark.conf.get("spark.sql.files.maxPartitionBytes") == before
     assert sum(parts) == 80_002 and max(parts) < 40_000
     assert mart.read_mart(spark, path).count() == 40_000 and spark.read.parquet(str(tmp_path / "rejects")).count() == 2
+
+
+def test_later_batches_unnest_their_documents_once(spark, tmp_path, monkeypatch):
+    zone, out, plans, time_range = str(tmp_path / "zone"), str(tmp_path / "firsts"), [], mart.time_range
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return time_range(rows)
+    monkeypatch.setattr(mart, "time_range", watched)
+    stations = spark.createDataFrame([(1, "S", "C", "GR")], "location_id long, location_name string, city string, country string")
+    sensors = spark.createDataFrame([(1, "NO2", "u"), (2, "O3", "u")], "sensor_id long, parameter string, unit string")
+    no_key = [({"utc": "not a time", "local": None}, 1.0, None, 1, 1), ({"utc": "2026-03-01T05:00:00Z", "local": None}, 1.0, None, 1, None)]
+    name, at, meta, results = document("b", 5, {1: 9.0, 2: None, 7: 7.5, 8: 8.0})  # sensors 7 and 8 are unknown
+    for batch in (document("a", 5, {1: 1.0, 7: 7.0}), (name, at, meta, results + results + no_key), ("c", at, meta, no_key), ("d", at, meta, None)):
+        landing.land_snapshots(spark.createDataFrame([batch], landing.SNAPSHOT_SCHEMA), zone)
+        query = streams.start_dedupe_readings(streams.snapshot_stream(spark, zone), stations, sensors, out, str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        assert query.exception() is None
+    assert len(plans) == 3 and not any("Generate" in plan for plan in plans)
+    got = {(r.sensor_id, r.parameter, r.value) for r in spark.read.parquet(out).collect()}
+    assert got == {(1, "NO2", 1.0), (7, None, 7.0), (2, "O3", None), (8, None, 8.0)} and spark.read.parquet(out).count() == 4
